@@ -19,7 +19,7 @@ def _c(col: Column | str) -> Column:
 
 def parse_date(col: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text to a date; text that does not fit ``fmt`` becomes NULL."""
-    return F.try_to_date(_c(col), F.lit(fmt))
+    return F.try_to_date(_c(col), fmt)
 
 
 def season(date_col: Column | str) -> Column:
@@ -62,8 +62,9 @@ def as_timestamp(value: dt.datetime | str | None) -> Column:
     """A literal timestamp column; ``None`` means the query's current time."""
     if value is None:
         return F.current_timestamp()
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    # Parsed in the session time zone, like a SQL timestamp literal.
     return F.lit(value).cast("timestamp")
 
 

@@ -142,3 +142,37 @@ def ordered_sequence(df: DataFrame, order_by: Sequence[Column], partition_by: Se
                          F.col(_LSUM) + F.coalesce(F.col("off_s"), F.lit(0.0))).alias(running_col)
         result_cols.append(running)
     return joined.select(*result_cols)
+
+
+def distributed_ranks(df: DataFrame, order_col: str, descending: bool = True,
+                      partition_by: Sequence[str] = (), rank_col: str = "rank",
+                      dense_col: str | None = "dense_rank") -> DataFrame:
+    """``rank`` and ``dense_rank`` by ``order_col`` (NULLs last) without a global window.
+
+    rank is the first position of the row's value; dense rank is the position
+    of the value among the distinct values.  Both come from the distributed
+    sequence operator and are joined back on (group, value), NULL matching NULL.
+    """
+    group_cols = list(partition_by)
+    order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
+    positioned = ordered_sequence(df, [order], group_cols, position_col="__rank_pos")
+    firsts = positioned.groupBy(*group_cols, order_col).agg(F.min("__rank_pos").alias(rank_col))
+    keys = [*group_cols, order_col]
+    ren = {c: f"__rk_{i}" for i, c in enumerate(keys)}
+    firsts = firsts.withColumnsRenamed(ren)
+    cond = None
+    for c in keys:
+        e = F.col(c).eqNullSafe(F.col(ren[c]))
+        cond = e if cond is None else cond & e
+    out = positioned.join(firsts, cond, "left").drop(*ren.values(), "__rank_pos")
+    if dense_col:
+        values = df.select(*keys).distinct()
+        dense = ordered_sequence(values, [order], group_cols, position_col=dense_col)
+        ren2 = {c: f"__dk_{i}" for i, c in enumerate(keys)}
+        dense = dense.withColumnsRenamed(ren2)
+        cond2 = None
+        for c in keys:
+            e = F.col(c).eqNullSafe(F.col(ren2[c]))
+            cond2 = e if cond2 is None else cond2 & e
+        out = out.join(dense, cond2, "left").drop(*ren2.values())
+    return out

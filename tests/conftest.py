@@ -23,6 +23,7 @@ def spark():
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.memory", "4g")
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
