@@ -35,6 +35,14 @@ def _season(d: str) -> str:
             f"WHEN month({d}) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END")
 
 
+def _mean2(x: str, p: int) -> str:
+    """Mean of a 2-place decimal rounded half up to 2 places, in exact integer cents."""
+    cents = f"CAST(sum({x}) * 100 AS HUGEINT)"
+    n = f"count({x})"
+    return (f"CAST(CAST(sign({cents}) * ((2 * abs({cents}) + {n}) // (2 * {n})) AS DOUBLE) / 100 "
+            f"AS DECIMAL({p},2))")
+
+
 _PRICE_BAND = ("CASE WHEN price < 50 THEN 'Budget' WHEN price < 150 THEN 'Mid-range' "
                "WHEN price < 300 THEN 'Premium' ELSE 'Luxury' END")
 
@@ -193,7 +201,7 @@ gold_daily_reviews AS (
 
 GOLD_DAILY_MARKET_CTE = f"""
 cal_daily AS (
-  SELECT date, count(*) AS total_active_listings, CAST(round(avg(price), 2) AS DECIMAL(10,2)) AS avg_price,
+  SELECT date, count(*) AS total_active_listings, {_mean2('price', 10)} AS avg_price,
          count(*) FILTER (WHERE available = false) AS total_bookings, count(available) AS known_nights,
          max(price) - min(price) AS price_volatility
   FROM silver_calendar GROUP BY date),
@@ -251,7 +259,7 @@ GOLD_DAILY_REVIEWS_SQL = ("WITH " + SILVER_REVIEWS_CTE + "," + GOLD_DAILY_REVIEW
 
 GOLD_MARKET_INSIGHTS_SQL = "WITH " + SILVER_LISTINGS_CTE + "," + SILVER_REVIEWS_CTE + f""",
 k AS (
-  SELECT 'average_price' AS metric_name, CAST(round(avg(price), 2) AS DECIMAL(15,2)) AS metric_value,
+  SELECT 'average_price' AS metric_name, {_mean2('price', 15)} AS metric_value,
          'strategic' AS insight_level FROM silver_listings
   UNION ALL
   SELECT 'average_availability', CAST(round(avg(availability_365), 2) AS DECIMAL(15,2)), 'operational'

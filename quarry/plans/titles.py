@@ -19,12 +19,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.labels import bucketize_at_least, map_categories
 from quarry.functions.text import char_length, first_item, item_count, list_items
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.relational import missing_counts, percent, round1, share_of_total, union_tagged
 from quarry.session import REPORT_DATE, read_table
+from quarry.sources.ingest import Landing, read_with_quarantine
+from quarry.sources.tables import append_table, replace_table
 
 # Content tier by rating, first match wins (exact, case-sensitive).
 TIER_GROUPS = ((("TV-MA", "R"), "Premium"), (("TV-14", "PG-13"), "Standard"),
@@ -978,3 +981,28 @@ def dedupe_titles(titles: DataFrame) -> DataFrame:
 
 def dedupe_titles_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_titles(_titles(spark, root))
+
+
+# ------------------------------------------------------------------ loading
+
+TITLE_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("show_id", "type", "title", "director", "cast_field", "country")]
+    + [T.StructField("date_added", T.DateType()), T.StructField("release_year", T.IntegerType())]
+    + [T.StructField(n, T.StringType()) for n in ("rating", "duration", "listed_in", "description")])
+
+
+def load_titles(spark: SparkSession, src: str, landing: Landing) -> DataFrame:
+    """Load the catalog CSV export (header, doubled-quote escaping) with the fixed
+    schema into a Parquet table registered in the catalog.
+
+    Records with the wrong number of fields or an unparsable date or year go to
+    the quarantine with their raw text; they are never shifted or repaired.
+    Values are kept as exported: no trimming, NULL and empty string apart.
+    """
+    good, bad = read_with_quarantine(spark, src, TITLE_SCHEMA, "csv")
+    stored = replace_table(good.drop("_source_file"), landing.table_path)
+    append_table(bad, landing.quarantine_path)
+    if landing.table_name:
+        spark.sql(f"DROP TABLE IF EXISTS {landing.table_name}")
+        spark.catalog.createTable(landing.table_name, path=landing.table_path, source="parquet")
+    return stored

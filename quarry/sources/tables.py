@@ -73,8 +73,21 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV folder with a header line.
+
+    Values are written exactly: surrounding spaces are kept, quotes are
+    escaped by doubling, NULL is an empty field and the empty string is
+    written quoted (``""``), so the two stay apart.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV folder written by ``write_csv`` back with ``schema``, exactly."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True).option("nullValue", "\u0000").csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:
