@@ -559,17 +559,36 @@ def exact_mean(col: str) -> Column:
 
 
 # ----------------------------------------------------------- entry points
+#
+# Silver jobs write their table.  Gold jobs compute the silver step in the same
+# plan (it is a narrow projection of bronze) and write only their own table.
+
+def _silver_listings(spark: SparkSession, root: str) -> DataFrame:
+    return silver_listings(_bronze(spark, root, "listings"))
+
+
+def _silver_listings_basic(spark: SparkSession, root: str) -> DataFrame:
+    return silver_listings_basic(_bronze(spark, root, "listings"))
+
+
+def _silver_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return silver_reviews(_bronze(spark, root, "reviews"))
+
+
+def _silver_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return silver_calendar(_bronze(spark, root, "listing_calendar"))
+
 
 def silver_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, silver_listings(_bronze(spark, root, "listings")), "silver_listings")
+    return _stored(spark, _silver_listings(spark, root), "silver_listings")
 
 
 def silver_listings_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, silver_listings_basic(_bronze(spark, root, "listings")), "silver_listings_basic")
+    return _stored(spark, _silver_listings_basic(spark, root), "silver_listings_basic")
 
 
 def silver_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, silver_reviews(_bronze(spark, root, "reviews")), "silver_reviews")
+    return _stored(spark, _silver_reviews(spark, root), "silver_reviews")
 
 
 def silver_reviews_basic_job(spark: SparkSession, root: str) -> DataFrame:
@@ -577,36 +596,36 @@ def silver_reviews_basic_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_calendar_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, silver_calendar(_bronze(spark, root, "listing_calendar")), "silver_calendar")
+    return _stored(spark, _silver_calendar(spark, root), "silver_calendar")
 
 
 def gold_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_listings(silver_listings_job(spark, root)), "gold_listings")
+    return _stored(spark, gold_listings(_silver_listings(spark, root)), "gold_listings")
 
 
 def gold_listings_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_listings_basic(silver_listings_basic_job(spark, root)), "gold_listings_basic")
+    return _stored(spark, gold_listings_basic(_silver_listings_basic(spark, root)), "gold_listings_basic")
 
 
 def gold_hosts_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_hosts(silver_listings_job(spark, root)), "gold_hosts")
+    return _stored(spark, gold_hosts(_silver_listings(spark, root)), "gold_hosts")
 
 
 def gold_host_tenure_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_host_tenure(silver_listings_basic_job(spark, root)), "gold_host_tenure")
+    return _stored(spark, gold_host_tenure(_silver_listings_basic(spark, root)), "gold_host_tenure")
 
 
 def gold_daily_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_daily_reviews(silver_reviews_job(spark, root)), "gold_daily_reviews")
+    return _stored(spark, gold_daily_reviews(_silver_reviews(spark, root)), "gold_daily_reviews")
 
 
 def gold_market_insights_job(spark: SparkSession, root: str) -> DataFrame:
-    insights = gold_market_insights(silver_listings_job(spark, root), silver_reviews_job(spark, root))
+    insights = gold_market_insights(_silver_listings(spark, root), _silver_reviews(spark, root))
     return _stored(spark, insights, "gold_market_insights")
 
 
 def gold_daily_market_job(spark: SparkSession, root: str) -> DataFrame:
-    daily = gold_daily_market(silver_calendar_job(spark, root), silver_reviews_job(spark, root))
+    daily = gold_daily_market(_silver_calendar(spark, root), _silver_reviews(spark, root))
     return _stored(spark, daily, "gold_daily_market")
 
 
@@ -631,7 +650,7 @@ def seasonal_trends_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borough_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return borough_summary(silver_listings_job(spark, root))
+    return borough_summary(_silver_listings(spark, root))
 
 
 def priciest_segments_job(spark: SparkSession, root: str) -> DataFrame:
