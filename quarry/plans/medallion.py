@@ -495,12 +495,14 @@ def join_key_audit(left: DataFrame, left_key: str, right: DataFrame, right_key:
     """NULL, duplicate and unmatched keys on each side of a join, as two rows.
 
     Keys are counted per side first (partial aggregation handles hot keys),
-    then the two count tables are full-outer-joined on the key with NULL
-    matching NULL, and one aggregate yields every figure for both sides.
+    then the two count tables are full-outer-joined on the key; the join keeps
+    the aggregation's hash partitioning, so no further shuffle is needed.  The
+    NULL-key rows of each side stay unmatched and are counted as NULL keys.
+    One aggregate then yields every figure for both sides.
     """
     lc = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("nl"))
     rc = right.groupBy(F.col(right_key).alias("rk")).agg(F.count(F.lit(1)).alias("nr"))
-    j = lc.join(rc, lc["k"].eqNullSafe(rc["rk"]), "full")
+    j = lc.join(rc, lc["k"] == rc["rk"], "full")
     key_null = F.coalesce(F.col("k"), F.col("rk")).isNull()
 
     def side(n: str, other: str):
@@ -703,3 +705,67 @@ def listing_history(bronze: DataFrame, history: DataFrame | None = None) -> Data
 def listing_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
     history = listing_history(_bronze(spark, root, "listings"))
     return replace_table(history, work_dir(spark, "listing_history"))
+
+
+# ------------------------------------------------------ data-quality audits
+
+def host_name_variants(bronze: DataFrame) -> DataFrame:
+    """Host ids exported under more than one name spelling.
+
+    Per non-NULL host id: the number of listing rows, of distinct raw names,
+    and of distinct names once case and runs of whitespace are normalised
+    (lower-cased, trimmed, inner whitespace collapsed).  Only hosts with more
+    than one raw spelling are kept: these split one host into several rows of
+    the gold hosts table, which groups by (host_id, host_name) as spelled.
+    """
+    normalised = F.lower(F.trim(F.regexp_replace(F.col("host_name"), r"\s+", " ")))
+    return (bronze.where(F.col("host_id").isNotNull())
+            .groupBy("host_id").agg(
+                F.count(F.lit(1)).alias("listing_rows"),
+                F.count_distinct("host_name").alias("raw_names"),
+                F.count_distinct(normalised).alias("normalised_names"))
+            .where(F.col("raw_names") > 1))
+
+
+def host_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return host_name_variants(_bronze(spark, root, "listings"))
+
+
+def review_ingestion_lag(bronze: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per review month: reviews with a parseable date, how many were landed more
+    than ``late_days`` days after the review date, and the largest lag in days.
+
+    Late landings matter for the daily gold table: a day's figures keep
+    changing while such reviews arrive.
+    """
+    review_date = parse_date("date")
+    lag = F.datediff(F.to_date("ingestion_timestamp"), review_date)
+    return (bronze.where(review_date.isNotNull())
+            .groupBy(F.trunc(review_date, "month").alias("review_month")).agg(
+                F.count(F.lit(1)).alias("reviews"),
+                F.count_if(lag > late_days).alias("late_reviews"),
+                F.max(lag).alias("max_lag_days")))
+
+
+def review_ingestion_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_ingestion_lag(_bronze(spark, root, "reviews"))
+
+
+def calendar_rescrape_conflicts(bronze: DataFrame) -> DataFrame:
+    """(listing, night) pairs scraped more than once with different raw prices.
+
+    Per pair with a digits-only listing id and a yyyy-MM-dd date: the number of
+    scrapes, of distinct raw prices, and the raw price of the latest scrape -
+    the one the silver calendar keeps.
+    """
+    valid = bronze.where(is_digits("listing_id") & F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"))
+    grouped = valid.groupBy(F.col("listing_id").try_cast("bigint").alias("listing_id"),
+                            parse_date("date").alias("date")).agg(
+        F.count(F.lit(1)).alias("scrapes"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.max_by("price", "ingestion_timestamp").alias("latest_price"))
+    return grouped.where(F.col("distinct_prices") > 1)
+
+
+def calendar_rescrape_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    return calendar_rescrape_conflicts(_bronze(spark, root, "listing_calendar"))

@@ -353,3 +353,25 @@ SELECT 'right', (SELECT count(*) FROM listings), (SELECT count(*) FROM listings
        (SELECT coalesce(sum(n), 0) FROM r WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM l WHERE k IS NOT NULL)),
        (SELECT count(*) FROM r WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM l WHERE k IS NOT NULL))
 """
+
+HOST_NAME_VARIANTS_SQL = """
+SELECT host_id, count(*) AS listing_rows, count(DISTINCT host_name) AS raw_names,
+       count(DISTINCT lower(trim(regexp_replace(host_name, '\\s+', ' ', 'g'), ' '))) AS normalised_names
+FROM listings WHERE host_id IS NOT NULL GROUP BY host_id HAVING count(DISTINCT host_name) > 1
+"""
+
+REVIEW_INGESTION_LAG_SQL = f"""
+WITH r AS (SELECT {_date('date')} AS d, ingestion_timestamp FROM reviews)
+SELECT CAST(date_trunc('month', d) AS DATE) AS review_month, count(*) AS reviews,
+       count(*) FILTER (WHERE CAST(ingestion_timestamp AS DATE) - d > 30) AS late_reviews,
+       CAST(max(CAST(ingestion_timestamp AS DATE) - d) AS INTEGER) AS max_lag_days
+FROM r WHERE d IS NOT NULL GROUP BY 1
+"""
+
+CALENDAR_RESCRAPE_CONFLICTS_SQL = f"""
+SELECT TRY_CAST(listing_id AS BIGINT) AS listing_id, {_date('date')} AS date, count(*) AS scrapes,
+       count(DISTINCT price) AS distinct_prices, arg_max(price, ingestion_timestamp) AS latest_price
+FROM listing_calendar
+WHERE regexp_full_match(listing_id, '[0-9]+') AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+GROUP BY 1, 2 HAVING count(DISTINCT price) > 1
+"""

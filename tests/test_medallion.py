@@ -41,3 +41,26 @@ CASES = [
 def test_medallion_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     root = sf_dir if which == "sf" else odd_dir
     assert_matches_sql(job(spark, root), sql, root)
+
+
+AUDITS = [
+    (m.host_name_variants_job, q.HOST_NAME_VARIANTS_SQL),
+    (m.review_ingestion_lag_job, q.REVIEW_INGESTION_LAG_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", AUDITS, ids=[c[0].__name__ for c in AUDITS])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_audits_match_sql(spark, sf_dir, odd_dir, job, sql, which):
+    root = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_rescrape_conflicts_keys(spark, sf_dir, odd_dir, which):
+    # The latest price is open when two scrapes share a landing time; compare the rest.
+    root = sf_dir if which == "sf" else odd_dir
+    out = m.calendar_rescrape_conflicts_job(spark, root).drop("latest_price")
+    sql = ("SELECT listing_id, date, scrapes, distinct_prices FROM ("
+           + q.CALENDAR_RESCRAPE_CONFLICTS_SQL + ")")
+    assert_matches_sql(out, sql, root)
