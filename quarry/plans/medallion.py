@@ -547,8 +547,7 @@ def store(df: DataFrame, path: str, table: str, reread: bool = True) -> DataFram
     narrow projections of bronze, cheaper to recompute than to list and read
     back a table with a folder per day.
     """
-    stored = replace_table(df, path, TABLE_PARTITIONS.get(table, ()))
-    return stored if reread else df
+    return replace_table(df, path, TABLE_PARTITIONS.get(table, ()), reread=reread)
 
 
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:

@@ -12,7 +12,6 @@ writes to a new destination, and the caller switches to it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,10 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  max_records_per_file: int | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored rows.
+                  max_records_per_file: int | None = None, reread: bool = True) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return the stored rows
+    (or, with ``reread=False``, ``df`` itself: opening the stored table lists
+    its files, which costs time when it has a folder per day).
 
     Partitioned writes are first rebalanced on the partition columns (an
     adaptive repartition that splits oversized partitions), so each partition
@@ -43,7 +44,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.save(path)
-    return read_back(df.sparkSession, path, df, fmt)
+    return read_back(df.sparkSession, path, df, fmt) if reread else df
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -104,16 +105,17 @@ def compact_table(df: DataFrame, dest: str, rows_per_file: int, order_by: Sequen
                   fmt: str = "parquet") -> DataFrame:
     """Rewrite ``df`` into files of at most ``rows_per_file`` rows at ``dest``.
 
-    The number of writing tasks is chosen from the row count so that each task
-    writes about one full file; ``maxRecordsPerFile`` enforces the bound, so a
-    task writes at most one partial file.  With ``order_by`` the rows are
-    range-partitioned on those columns, so each file covers a narrow range
-    (useful min/max statistics for later filters).
+    Rows are redistributed adaptively (``rebalance``, or a range repartition on
+    ``order_by``), so adaptive execution sizes the writing tasks by bytes
+    without a separate counting pass; ``maxRecordsPerFile`` enforces the row
+    bound, so each task writes at most one partial file.  With ``order_by``
+    each file covers a narrow range of those columns (useful min/max
+    statistics for later filters).
     """
-    total = df.count()
-    tasks = max(1, math.ceil(total / rows_per_file))
-    laid = df.repartitionByRange(tasks, *order_by) if order_by else df.repartition(tasks)
-    laid = laid.sortWithinPartitions(*order_by) if order_by else laid
+    if order_by:
+        laid = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    else:
+        laid = df.hint("rebalance")
     laid.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", int(rows_per_file)).save(dest)
     return read_back(df.sparkSession, dest, df, fmt)
 
