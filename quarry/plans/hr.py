@@ -128,11 +128,24 @@ FROM employees e LEFT JOIN departments d ON e.department = d.dept_name
 
 
 def department_employees_right(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Every listed department with its employees; empty departments kept once."""
+    """Every listed department with its employees; empty departments kept once.
+
+    Same rows as ``employees RIGHT JOIN departments``, planned so that the
+    employee side is never shuffled by department: matches come from an inner
+    join against the (size-checked, broadcast) department list, and the
+    departments without employees from an anti join against the distinct
+    department names, which are pre-aggregated.
+    """
+    dims = bounded_broadcast(departments.select("dept_id", "dept_name", "division"))
     emp = employees.select(*EMPLOYEE_COLS, "department")
-    joined = emp.join(departments, emp["department"] == departments["dept_name"], "right")
-    return joined.select(departments["dept_id"], departments["dept_name"], departments["division"],
-                         *[emp[c] for c in EMPLOYEE_COLS])
+    matched = emp.join(dims, emp["department"] == dims["dept_name"]).select(
+        "dept_id", "dept_name", "division", *EMPLOYEE_COLS)
+    names = emp.where(F.col("department").isNotNull()).select("department").distinct()
+    empty = (departments.join(names, departments["dept_name"] == names["department"], "left_anti")
+             .select("dept_id", "dept_name", "division",
+                     *[F.lit(None).cast(t).alias(c) for c, t in
+                       (("employee_id", "bigint"), ("first_name", "string"), ("last_name", "string"))]))
+    return matched.unionByName(empty)
 
 
 def department_employees_right_job(spark: SparkSession, root: str) -> DataFrame:

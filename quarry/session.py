@@ -61,3 +61,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(executors: int, cores_per_executor: int,
+                     advisory_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings suited to these jobs on a large cluster.
+
+    Adaptive execution re-plans joins from runtime sizes, coalesces small
+    shuffle partitions and splits skewed ones; the initial shuffle width is a
+    few waves of the cluster's cores so that each partition fits in memory
+    and adaptive execution has room to coalesce.
+    """
+    slots = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_partition_bytes),
+        "spark.sql.shuffle.partitions": str(3 * slots),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }

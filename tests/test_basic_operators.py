@@ -59,3 +59,13 @@ def test_io_helpers(spark):
     out = io.sql_over_views(spark, "SELECT count(*) AS n FROM t WHERE k > 1", t=df)
     assert out.first().n == 1
     assert "t" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_for_each_row_runs_on_every_row(spark):
+    acc = spark.sparkContext.accumulator(0)
+
+    def add(row):
+        acc.add(row.id)
+
+    b.for_each_row(_people(spark), add)
+    assert acc.value == 1 + 2 + 3 + 4 + 4
