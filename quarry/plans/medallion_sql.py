@@ -375,3 +375,23 @@ FROM listing_calendar
 WHERE regexp_full_match(listing_id, '[0-9]+') AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
 GROUP BY 1, 2 HAVING count(DISTINCT price) > 1
 """
+
+_HIST_ATTRS = ["host_id", "name", "room_type", "price", "availability_365", "number_of_reviews"]
+_HIST_ORDER = ", ".join(["ingestion_timestamp"] + [f"{a} NULLS FIRST" for a in _HIST_ATTRS])
+_HIST_CHANGED = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in _HIST_ATTRS)
+
+LISTING_HISTORY_SCD2_SQL = f"""
+WITH s AS (
+  SELECT TRY_CAST(id AS BIGINT) AS id, {_int('host_id', 'BIGINT')} AS host_id, name, room_type,
+         {_money('price')} AS price, {_int('availability_365')} AS availability_365,
+         {_int('number_of_reviews')} AS number_of_reviews, ingestion_timestamp
+  FROM listings WHERE regexp_full_match(id, '[0-9]+')),
+f AS (SELECT *, row_number() OVER w = 1 OR {_HIST_CHANGED} AS starts
+      FROM s WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY {_HIST_ORDER})),
+v AS (SELECT id, {", ".join(_HIST_ATTRS)}, ingestion_timestamp AS valid_from FROM f WHERE starts)
+SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from, {", ".join(a + " NULLS FIRST" for a in _HIST_ATTRS)})
+          AS valid_to,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from, {", ".join(a + " NULLS FIRST" for a in _HIST_ATTRS)})
+          IS NULL AS is_current
+FROM v
+"""

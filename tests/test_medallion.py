@@ -64,3 +64,9 @@ def test_rescrape_conflicts_keys(spark, sf_dir, odd_dir, which):
     sql = ("SELECT listing_id, date, scrapes, distinct_prices FROM ("
            + q.CALENDAR_RESCRAPE_CONFLICTS_SQL + ")")
     assert_matches_sql(out, sql, root)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_listing_history_matches_sql(spark, sf_dir, odd_dir, which):
+    root = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(m.listing_history_scd2_job(spark, root), q.LISTING_HISTORY_SCD2_SQL, root)
