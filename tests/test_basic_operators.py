@@ -7,6 +7,7 @@ from quarry.sources import io
 
 
 def _people(spark):
+    # Invented people, with a NULL department, an empty name and an exact repeat.
     return spark.createDataFrame(
         [(1, "Ann", "A", 10.0, "x, y"), (2, "Bo", "A", 30.0, None), (3, "Cy", "B", 30.0, ""),
          (4, "", None, None, " z "), (4, "", None, None, " z ")],
