@@ -18,17 +18,17 @@ from quarry.functions.text import (
     is_digits,
     is_money_text,
     item_count,
-    lexicon_sentiment,
+    sentiment_lexicon,
     list_items,
     sentiment_category,
-    tiered_sentiment,
+    sentiment_tiered,
     whole_word_hits,
 )
 
 __all__ = [
     "as_date", "as_timestamp", "bucketize", "bucketize_at_least", "calendar_features",
     "char_length", "clean_money", "epoch_millis_to_timestamp", "first_item", "is_digits",
-    "is_money_text", "is_weekend", "item_count", "lexicon_sentiment", "list_items",
+    "is_money_text", "is_weekend", "item_count", "sentiment_lexicon", "list_items",
     "map_categories", "parse_date", "season", "sentiment_category", "sort_by_category",
-    "tiered_sentiment", "timestamp_to_epoch_millis", "whole_word_hits",
+    "sentiment_tiered", "timestamp_to_epoch_millis", "whole_word_hits",
 ]

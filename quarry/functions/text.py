@@ -83,7 +83,7 @@ def whole_word_hits(col: Column | str, words: Sequence[str]) -> Column:
     return F.regexp_count(_c(col), F.lit(pattern)).cast("int")
 
 
-def lexicon_sentiment(col: Column | str, positive: Sequence[str] = POSITIVE_WORDS,
+def sentiment_lexicon(col: Column | str, positive: Sequence[str] = POSITIVE_WORDS,
                       negative: Sequence[str] = NEGATIVE_WORDS) -> dict[str, Column]:
     """Whole-word lexicon sentiment of lower-cased text.
 
@@ -106,7 +106,7 @@ def sentiment_category(score: Column | str) -> Column:
     return F.when(s >= 0.7, "Positive").when(s >= 0.4, "Neutral").otherwise("Negative")
 
 
-def tiered_sentiment(col: Column | str, tiers=SENTIMENT_TIERS,
+def sentiment_tiered(col: Column | str, tiers=SENTIMENT_TIERS,
                      neutral: float = NEUTRAL_SCORE) -> Column:
     """Score of the first tier with a case-sensitive substring hit; else (or NULL) neutral."""
     c = _c(col)
@@ -119,3 +119,12 @@ def tiered_sentiment(col: Column | str, tiers=SENTIMENT_TIERS,
         hit = F.coalesce(hit, F.lit(False))
         expr = F.when(hit, F.lit(score)) if expr is None else expr.when(hit, F.lit(score))
     return F.lit(neutral) if expr is None else expr.otherwise(F.lit(neutral))
+
+
+def extract_duration(col: Column | str) -> Column:
+    """Minutes from a duration text: the first integer if the text says ``min``;
+    the first integer times 10 if it says ``Season`` (ten per season); else NULL.
+    ``95 min`` is 95, ``3 Seasons`` 30, ``2 h 5 min`` 2, ``unknown`` NULL."""
+    c = _c(col)
+    first_int = F.regexp_extract(c, r"(\d+)", 1).try_cast("int")
+    return F.when(c.contains("min"), first_int).when(c.contains("Season"), first_int * 10)

@@ -7,13 +7,16 @@ generation; none collects data to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import as_date, as_timestamp, parse_date
 from quarry.functions.text import char_length, first_item, item_count, list_items
 from quarry.operators.joins import bounded_broadcast
+from quarry.operators.sequence import ordered_sequence
 
 
 def _c(col: Column | str) -> Column:
@@ -359,3 +362,45 @@ def numeric_features(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 def for_each_row(df: DataFrame, fn: Callable) -> None:
     """Call ``fn`` on every row on the executors (side effects only)."""
     df.foreach(fn)
+
+
+def number_rows_global(df: DataFrame, order: Sequence[Column], alias: str = "row_number") -> DataFrame:
+    """1-based position over the whole table in ``order``, computed by range
+    partitioning instead of a single-task window."""
+    return ordered_sequence(df, order, position_col=alias)
+
+
+def running_total(df: DataFrame, order: Sequence[Column], col: str, keys: Sequence[str] = (),
+                  alias: str = "running_total", position_col: str = "position") -> DataFrame:
+    """Cumulative sum of non-NULL ``col`` in ``order`` (ROWS frame), per ``keys`` or
+    over the whole table, with each row's position; distributed by range."""
+    return ordered_sequence(df, order, keys, value_col=col, position_col=position_col, running_col=alias)
+
+
+def to_dates(df: DataFrame, cols: Sequence[str], fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Parse text columns to dates in place; text that does not fit becomes NULL."""
+    return df.withColumns({c: parse_date(c, fmt) for c in cols})
+
+
+def tenure(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
+    """Days from ``col`` to ``as_of``, ``col`` + 365 days, its year and month, and a
+    ``MMMM yyyy`` label (English month name)."""
+    d = F.col(col)
+    return df.withColumns({"days_employed": F.datediff(as_date(as_of), d),
+                           "first_anniversary": F.date_add(d, 365),
+                           "hire_year": F.year(d), "hire_month": F.month(d),
+                           "formatted_hire_date": F.date_format(d, "MMMM yyyy")})
+
+
+def stamp_audit(df: DataFrame, now: dt.datetime | None = None, version: str = "v1.0") -> DataFrame:
+    """Add ``created_at`` and ``updated_at`` (``now``, or the query time) and
+    ``processing_version``."""
+    ts = as_timestamp(now)
+    return df.withColumns({"created_at": ts, "updated_at": ts, "processing_version": F.lit(version)})
+
+
+def year_features(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
+    """``decade`` (year divided by 10, truncated, times 10) and ``content_age``
+    (year of ``as_of`` minus the year)."""
+    y = F.col(col)
+    return df.withColumns({"decade": (y / 10).cast("int") * 10, "content_age": F.lit(as_of.year) - y})

@@ -71,3 +71,22 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str | No
 def count_rows(df: DataFrame) -> DataFrame:
     """One-row table with the row count."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def dataset_summary(df: DataFrame, distinct: Mapping[str, str], total_label: str = "Total Records",
+                    range_label: str | None = None, range_col: str | None = None) -> DataFrame:
+    """(metric, text value) rows from one aggregate: the row count, exact distinct
+    counts of non-NULL values, and optionally ``min - max`` of one column."""
+    aggs = [F.count(F.lit(1)).cast("string").alias(total_label)]
+    aggs += [F.count_distinct(c).cast("string").alias(label) for label, c in distinct.items()]
+    if range_label and range_col:
+        aggs.append(F.concat(F.min(range_col).cast("string"), F.lit(" - "),
+                             F.max(range_col).cast("string")).alias(range_label))
+    wide = df.agg(*aggs)
+    return wide.unpivot([], wide.columns, "metric", "value")
+
+
+def range_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row counting, per named rule, the rows where the rule's test is true
+    (NULL counts as no violation)."""
+    return df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import as_date
+from quarry.operators.basic import tenure
 from quarry.functions.labels import bucketize
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.sequence import ordered_sequence
@@ -367,14 +367,9 @@ FROM employees
 
 def employee_tenure(employees: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Days employed up to ``as_of``, first anniversary, hire year and month, month label."""
-    hd = F.col("hire_date")
-    return employees.select(
-        *EMPLOYEE_COLS, "hire_date",
-        F.datediff(as_date(as_of), hd).alias("days_employed"),
-        F.date_add(hd, 365).alias("first_anniversary"),
-        F.year(hd).alias("hire_year"),
-        F.month(hd).alias("hire_month"),
-        F.date_format(hd, "MMMM yyyy").alias("formatted_hire_date"))
+    return tenure(employees, "hire_date", as_of).select(
+        *EMPLOYEE_COLS, "hire_date", "days_employed", "first_anniversary", "hire_year", "hire_month",
+        "formatted_hire_date")
 
 
 def employee_tenure_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,9 +29,9 @@ from quarry.functions.text import (
     clean_money,
     is_digits,
     is_money_text,
-    lexicon_sentiment,
+    sentiment_lexicon,
     sentiment_category,
-    tiered_sentiment,
+    sentiment_tiered,
 )
 from quarry.session import REPORT_DATE, REPORT_NOW, read_table, work_dir
 from quarry.sources.tables import replace_table
@@ -90,13 +90,14 @@ def weighted_score(parts: list[Column], weights, precision: int = 5, scale: int
     return F.round(total, scale).try_cast(f"decimal({precision},{scale})")
 
 
-def location_cluster(lat: Column, lon: Column) -> Column:
-    """Label a point by the first open latitude/longitude box containing it."""
+def label_regions(lat: Column, lon: Column, boxes=LOCATION_BOXES, default: str = LOCATION_DEFAULT) -> Column:
+    """Label a point by the first open (label, lat low, lat high, lon low, lon high)
+    box containing it; ``default`` otherwise (NULL coordinates included)."""
     expr = None
-    for label, lat_lo, lat_hi, lon_lo, lon_hi in LOCATION_BOXES:
+    for label, lat_lo, lat_hi, lon_lo, lon_hi in boxes:
         inside = (lat > lat_lo) & (lat < lat_hi) & (lon > lon_lo) & (lon < lon_hi)
         expr = F.when(inside, label) if expr is None else expr.when(inside, label)
-    return expr.otherwise(LOCATION_DEFAULT)
+    return F.lit(default) if expr is None else expr.otherwise(default)
 
 
 def _typed_listing_columns() -> dict[str, Column]:
@@ -136,7 +137,7 @@ def silver_listings(bronze: DataFrame, now: dt.datetime | None = REPORT_NOW) ->
         experience_level(F.col("number_of_reviews")).alias("experience_level"),
         weighted_score([F.col("number_of_reviews"), F.col("reviews_per_month"), F.col("availability_365")],
                        QUALITY_WEIGHTS).alias("listing_quality_score"),
-        location_cluster(F.col("latitude"), F.col("longitude")).alias("location_cluster"),
+        label_regions(F.col("latitude"), F.col("longitude")).alias("location_cluster"),
         ts.alias("created_at"), ts.alias("updated_at"),
         F.lit(PROCESSING_VERSION).alias("processing_version"))
 
@@ -159,7 +160,7 @@ def silver_reviews(bronze: DataFrame, now: dt.datetime | None = REPORT_NOW) -> D
                         & F.col("comments").isNotNull())
     review_date = parse_date("date")
     length = char_length("comments")
-    sentiment = lexicon_sentiment("comments")
+    sentiment = sentiment_lexicon("comments")
     typed = kept.select(
         F.col("listing_id").try_cast("bigint").alias("listing_id"),
         F.col("reviewer_id").try_cast("bigint").alias("reviewer_id"),
@@ -196,7 +197,7 @@ def silver_reviews_basic(bronze: DataFrame, now: dt.datetime | None = REPORT_NOW
         F.col("id").try_cast("bigint").alias("review_id"),
         parse_date("date").alias("review_date"),
         char_length("comments").alias("review_length"),
-        tiered_sentiment("comments").alias("sentiment_score"),
+        sentiment_tiered("comments").alias("sentiment_score"),
         ts.alias("created_at"), ts.alias("updated_at"))
 
 

@@ -22,9 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.labels import bucketize_at_least, map_categories
-from quarry.functions.text import char_length, first_item, item_count, list_items
+from quarry.functions.text import char_length, extract_duration, first_item, item_count, list_items
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.relational import missing_counts, percent, round1, share_of_total, union_tagged
+from quarry.operators.relational import (
+    dataset_summary,
+    missing_counts,
+    percent,
+    range_violations,
+    round1,
+    share_of_total,
+    union_tagged,
+)
 from quarry.session import REPORT_DATE, read_table
 from quarry.sources.ingest import Landing, read_with_quarantine
 from quarry.sources.tables import append_table, replace_table
@@ -273,12 +281,8 @@ FROM agg
 
 
 def duration_numeric(col: str = "duration"):
-    """Minutes from a duration text: first integer if it says ``min``; first
-    integer times 10 if it says ``Season``; else NULL."""
-    c = F.col(col)
-    first_int = F.regexp_extract(c, r"(\d+)", 1).try_cast("int")
-    return (F.when(c.contains("min"), first_int)
-            .when(c.contains("Season"), first_int * 10))
+    """Minutes from the duration text (see ``extract_duration``)."""
+    return extract_duration(col)
 
 
 def duration_stats(prepared: DataFrame) -> DataFrame:
@@ -781,15 +785,9 @@ def titles_missing_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def titles_dataset_summary(titles: DataFrame) -> DataFrame:
     """Six (metric, text value) rows describing the catalog."""
-    wide = titles.agg(
-        F.count(F.lit(1)).cast("string").alias("Total Records"),
-        F.count_distinct("title").cast("string").alias("Unique Titles"),
-        F.count_distinct("type").cast("string").alias("Content Types"),
-        F.count_distinct("country").cast("string").alias("Countries Represented"),
-        F.count_distinct("rating").cast("string").alias("Rating Categories"),
-        F.concat(F.min("release_year").cast("string"), F.lit(" - "),
-                 F.max("release_year").cast("string")).alias("Date Range"))
-    return wide.unpivot([], wide.columns, "metric", "value")
+    return dataset_summary(titles, {"Unique Titles": "title", "Content Types": "type",
+                                    "Countries Represented": "country", "Rating Categories": "rating"},
+                           range_label="Date Range", range_col="release_year")
 
 
 def titles_dataset_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -811,9 +809,8 @@ UNPIVOT w ON COLUMNS(*) INTO NAME metric VALUE value
 def titles_range_violations(enriched: DataFrame) -> DataFrame:
     """Rows with implausible release years or ages when added below -10."""
     year = F.col("release_year")
-    return enriched.agg(
-        F.count_if((year < 1900) | (year > 2030)).alias("invalid_years"),
-        F.count_if(F.col("content_age_when_added") < -10).alias("negative_age"))
+    return range_violations(enriched, {"invalid_years": (year < 1900) | (year > 2030),
+                                       "negative_age": F.col("content_age_when_added") < -10})
 
 
 def titles_range_violations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -108,7 +108,7 @@ def land(good: DataFrame, schema: T.StructType, now: dt.datetime | None, source:
         F.coalesce(F.col("source_system"), F.lit(source)).alias("source_system"))
 
 
-def ingest_bronze(spark: SparkSession, src: str, schema: T.StructType, landing: Landing,
+def bronze_ingest(spark: SparkSession, src: str, schema: T.StructType, landing: Landing,
                   now: dt.datetime | None = None, source: str = "export", fmt: str = "json",
                   comments: Mapping[str, str] | None = None) -> DataFrame:
     """Land exported files at ``src`` in the bronze table; quarantine unreadable records.

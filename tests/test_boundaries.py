@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from quarry.functions.text import clean_money, is_money_text, lexicon_sentiment, tiered_sentiment
+from quarry.functions.text import clean_money, is_money_text, sentiment_lexicon, sentiment_tiered
 from quarry.plans import medallion as m
 from quarry.plans import titles as t
 
@@ -46,7 +46,7 @@ def test_quality_score(spark):
 def test_regions(spark):
     df = spark.createDataFrame([(40.75, -73.95), (40.65, -73.85), (40.7, -73.95), (None, -73.95)],
                                "lat double, lon double")
-    got = [r[0] for r in df.select(m.location_cluster(F.col("lat"), F.col("lon"))).collect()]
+    got = [r[0] for r in df.select(m.label_regions(F.col("lat"), F.col("lon"))).collect()]
     assert got == ["Manhattan", "Brooklyn", "Other", "Other"]
 
 
@@ -54,7 +54,7 @@ def test_lexicon_sentiment(spark):
     # Invented review texts.
     texts = ["Great view", "uncomfortable", "lovely", "love it, poor light", "great great bad", "greatness"]
     df = _one(spark, texts, "c string")
-    s = lexicon_sentiment("c")
+    s = sentiment_lexicon("c")
     got = [(r.p, r.n, r.s) for r in df.select(s["positive_words"].alias("p"), s["negative_words"].alias("n"),
                                               s["sentiment_score"].alias("s")).collect()]
     assert got == [(2, 1, 0.8), (1, 2, 0.2), (1, 1, 0.5), (2, 2, 0.5), (3, 2, 0.8), (1, 1, 0.5)]
@@ -62,7 +62,7 @@ def test_lexicon_sentiment(spark):
 
 def test_tiered_sentiment(spark):
     df = _one(spark, ["Great view", "great view", "uncomfortable", None, "fine but bad"], "c string")
-    got = [r[0] for r in df.select(tiered_sentiment("c")).collect()]
+    got = [r[0] for r in df.select(sentiment_tiered("c")).collect()]
     assert got == [0.5, 0.8, 0.6, 0.5, 0.4]
 
 

@@ -30,7 +30,7 @@ def _plans(spark, root):
         "join_key_audit": m.join_key_audit(reviews, "listing_id", listings, "id"),
         "above_department_average": hr.above_department_average(employees),
         "basket_pairs": sales.basket_pairs(lines),
-        "rolling_revenue": sales.rolling_revenue(lines),
+        "rolling_sales": sales.rolling_sales(lines),
     }
 
 
