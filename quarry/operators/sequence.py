@@ -38,51 +38,62 @@ _LSUM = "__seq_lsum"
 _LCNT = "__seq_lcnt"
 
 
-def _local_numbering(batches):
-    """Number rows and sum values within each group, for one sorted range."""
-    import numpy as np
-    import pyarrow as pa
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    last_key = None
-    carry_pos = 0
-    carry_sum = 0.0
-    carry_cnt = 0
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        keys = batch.column(_KEY).to_numpy(zero_copy_only=False)
-        raw = batch.column(_VAL)
-        vals = raw.to_numpy(zero_copy_only=False).astype("float64", copy=True)
-        present = ~np.asarray(raw.is_null().to_numpy(zero_copy_only=False), dtype=bool)
-        vals[~present] = 0.0
-
-        new = np.empty(n, dtype=bool)
-        new[0] = last_key is None or keys[0] != last_key
-        if n > 1:
-            new[1:] = keys[1:] != keys[:-1]
-        idx = np.arange(n)
-        starts = np.maximum.accumulate(np.where(new, idx, 0))
-        continuing = np.cumsum(new) == 0
-
-        csum = np.cumsum(vals)
-        ccnt = np.cumsum(present.astype("int64"))
-        lpos = (idx - starts + 1).astype("int64")
-        lsum = csum - (csum - vals)[starts]
-        lcnt = ccnt - (ccnt - present.astype("int64"))[starts]
-        lpos[continuing] += carry_pos
-        lsum[continuing] += carry_sum
-        lcnt[continuing] += carry_cnt
-
-        last_key = keys[-1]
-        carry_pos, carry_sum, carry_cnt = int(lpos[-1]), float(lsum[-1]), int(lcnt[-1])
-        yield (batch
-               .append_column(_PID, pa.array(np.full(n, pid, dtype="int32")))
-               .append_column(_LPOS, pa.array(lpos))
-               .append_column(_LSUM, pa.array(lsum))
-               .append_column(_LCNT, pa.array(lcnt)))
+def _local_numbering_fn():
+    """The per-range numbering function for ``mapInArrow``.
+
+    It is built inside a function so that it is shipped to the Python workers
+    by value: the workers need numpy and pyarrow, not this package.
+    """
+    key_col, val_col = _KEY, _VAL
+    names = (_PID, _LPOS, _LSUM, _LCNT)
+
+    def local_numbering(batches):
+        """Number rows and sum values within each group, for one sorted range."""
+        import numpy as np
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        last_key = None
+        carry_pos = 0
+        carry_sum = 0.0
+        carry_cnt = 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = batch.column(key_col).to_numpy(zero_copy_only=False)
+            raw = batch.column(val_col)
+            vals = raw.to_numpy(zero_copy_only=False).astype("float64", copy=True)
+            present = ~np.asarray(raw.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+            vals[~present] = 0.0
+
+            new = np.empty(n, dtype=bool)
+            new[0] = last_key is None or keys[0] != last_key
+            if n > 1:
+                new[1:] = keys[1:] != keys[:-1]
+            idx = np.arange(n)
+            starts = np.maximum.accumulate(np.where(new, idx, 0))
+            continuing = np.cumsum(new) == 0
+
+            csum = np.cumsum(vals)
+            ccnt = np.cumsum(present.astype("int64"))
+            lpos = (idx - starts + 1).astype("int64")
+            lsum = csum - (csum - vals)[starts]
+            lcnt = ccnt - (ccnt - present.astype("int64"))[starts]
+            lpos[continuing] += carry_pos
+            lsum[continuing] += carry_sum
+            lcnt[continuing] += carry_cnt
+
+            last_key = keys[-1]
+            carry_pos, carry_sum, carry_cnt = int(lpos[-1]), float(lsum[-1]), int(lcnt[-1])
+            yield (batch
+                   .append_column(names[0], pa.array(np.full(n, pid, dtype="int32")))
+                   .append_column(names[1], pa.array(lpos))
+                   .append_column(names[2], pa.array(lsum))
+                   .append_column(names[3], pa.array(lcnt)))
+
+    return local_numbering
 
 
 def ordered_sequence(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
@@ -110,7 +121,7 @@ def ordered_sequence(df: DataFrame, order_by: Sequence[Column], partition_by: Se
         T.StructField(_LSUM, T.DoubleType(), False),
         T.StructField(_LCNT, T.LongType(), False),
     ])
-    local = cut_lineage(ranged.mapInArrow(_local_numbering, schema))
+    local = cut_lineage(ranged.mapInArrow(_local_numbering_fn(), schema))
 
     # Totals of each (range, group); then, per group, the sum over earlier ranges.
     per_range = local.groupBy(_PID, *group_cols).agg(
