@@ -1,0 +1 @@
+"""Reusable DataFrame operators: sequences and ranks, joins, profiles, history, words."""

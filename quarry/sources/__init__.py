@@ -1,0 +1 @@
+"""Reading, writing, landing and re-laying out tables."""

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from oracle import assert_rows_equal, duckdb_connection, rows_of
+from oracle import duckdb_connection, rows_of
 
 from quarry.operators.history import build_history
 from quarry.plans import layout
