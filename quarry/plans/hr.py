@@ -109,10 +109,12 @@ def employee_departments(employees: DataFrame, departments: DataFrame, how: str)
 
 
 def employee_departments_inner_job(spark: SparkSession, root: str) -> DataFrame:
+    """Employees with their department's division and location, listed departments only."""
     return employee_departments(_employees(spark, root), _departments(spark, root), "inner")
 
 
 def employee_departments_left_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every employee with the division and location of a listed department, NULL otherwise."""
     return employee_departments(_employees(spark, root), _departments(spark, root), "left")
 
 

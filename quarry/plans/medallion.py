@@ -703,6 +703,7 @@ def listing_history(bronze: DataFrame, history: DataFrame | None = None) -> Data
 
 
 def listing_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 version history of every listing across the bronze snapshots, stored as a table."""
     history = listing_history(_bronze(spark, root, "listings"))
     return replace_table(history, work_dir(spark, "listing_history"))
 
