@@ -17,6 +17,7 @@ that feeds the host-tenure and histogram reports.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ from quarry.functions.text import (
     sentiment_tiered,
 )
 from quarry.session import REPORT_DATE, REPORT_NOW, read_table, work_dir
-from quarry.sources.tables import replace_table
+from quarry.sources.tables import read_back, replace_table, write_counted
 
 PROCESSING_VERSION = "v1.0"
 
@@ -61,6 +62,8 @@ LOCATION_DEFAULT = "Other"
 SEASON_ORDER = ("Spring", "Summer", "Fall", "Winter")
 
 GOLD_LISTING_KEYS = ["neighbourhood_group", "neighbourhood", "room_type", "price_category"]
+
+log = logging.getLogger(__name__)
 HOST_KEYS = ["host_id", "host_name"]
 
 
@@ -551,8 +554,17 @@ def store(df: DataFrame, path: str, table: str, reread: bool = True) -> DataFram
     return replace_table(df, path, TABLE_PARTITIONS.get(table, ()), reread=reread)
 
 
+def store_counted(df: DataFrame, path: str, table: str) -> int:
+    """Replace the table ``table`` at ``path``; return and log the rows written."""
+    rows = write_counted(df, path, TABLE_PARTITIONS.get(table, ()))
+    log.info("wrote %d rows to %s at %s", rows, table, path)
+    return rows
+
+
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return store(df, work_dir(spark, table), table, reread=not table.startswith("silver"))
+    path = work_dir(spark, table)
+    store_counted(df, path, table)
+    return df if table.startswith("silver") else read_back(spark, path, df)
 
 
 def exact_mean(col: str) -> Column:

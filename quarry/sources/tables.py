@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,21 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     return stored.select(*like.columns)
 
 
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
+    """Overwrite the table at ``path`` with ``df`` and return the number of rows
+    written, counted during the write itself (an ``Observation``), not by a
+    second pass over the data."""
+    obs = Observation("rows_written")
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    writer = out.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return int(obs.get["rows"])
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                   max_records_per_file: int | None = None, reread: bool = True) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` and return the stored rows
