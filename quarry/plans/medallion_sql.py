@@ -3,7 +3,7 @@
 Each constant is a complete query over the raw tables (``listings``,
 ``reviews``, ``listing_calendar``) with the silver and gold steps written as
 common table expressions.  Tests compare the Spark jobs with these queries.
-The reference instant is 2024-05-15 00:00:00.
+The report instant is 2024-05-15 00:00:00.
 """
 
 from __future__ import annotations

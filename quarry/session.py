@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Fixed reference instant used by the report jobs so that reruns give the
+# Fixed report instant used by the report jobs so that reruns give the
 # same rows; library functions take it as a parameter.
 REPORT_DATE = dt.date(2024, 5, 15)
 REPORT_NOW = dt.datetime(2024, 5, 15, 0, 0, 0)
