@@ -31,14 +31,3 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
         e = left[c].eqNullSafe(right[c])
         cond = e if cond is None else cond & e
     return cond
-
-
-def attach_group_stats(df: DataFrame, keys: list[str], stats: DataFrame) -> DataFrame:
-    """Join per-group statistics back to every row; a NULL key gets NULL statistics.
-
-    ``stats`` is an aggregate of ``df`` by ``keys``.  It is pre-aggregated
-    (partial + final aggregation), so the join carries one row per group; a hot
-    group costs one row on the statistics side, and adaptive execution splits
-    the large side of a skewed join.
-    """
-    return df.join(stats, on=keys, how="left")

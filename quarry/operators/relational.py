@@ -68,11 +68,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str | No
     return top.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row table with the row count."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def dataset_summary(df: DataFrame, distinct: Mapping[str, str], total_label: str = "Total Records",
                     range_label: str | None = None, range_col: str | None = None) -> DataFrame:
     """(metric, text value) rows from one aggregate: the row count, exact distinct

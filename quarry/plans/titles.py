@@ -1003,3 +1003,40 @@ def load_titles(spark: SparkSession, src: str, landing: Landing) -> DataFrame:
         spark.sql(f"DROP TABLE IF EXISTS {landing.table_name}")
         spark.catalog.createTable(landing.table_name, path=landing.table_path, source="parquet")
     return stored
+
+
+# ------------------------------------------------------------ data quality
+
+def title_relistings(titles: DataFrame) -> DataFrame:
+    """Show ids that appear with more than one distinct row.
+
+    Per show id with differing rows: the number of rows, of distinct rows, of
+    distinct release years, and the latest release year and date added.
+    Exact repeats alone do not qualify; a relisting under a later release
+    year does.  One aggregation per show id; distinct rows are counted on the
+    whole row, NULL fields included.
+    """
+    row = F.struct(*[F.col(c) for c in titles.columns if c != "show_id"])
+    return (titles.groupBy("show_id").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(row).alias("distinct_rows"),
+                F.count_distinct("release_year").alias("release_years"),
+                F.max("release_year").alias("latest_release_year"),
+                F.max("date_added").alias("latest_date_added"))
+            .where(F.col("distinct_rows") > 1))
+
+
+def title_relistings_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_relistings(_titles(spark, root))
+
+
+TITLE_RELISTINGS_SQL = """
+SELECT show_id, count(*) AS rows,
+       count(DISTINCT (type, title, director, cast_field, country, date_added, release_year, rating, duration,
+                       listed_in, description)) AS distinct_rows,
+       count(DISTINCT release_year) AS release_years, max(release_year) AS latest_release_year,
+       max(date_added) AS latest_date_added
+FROM titles GROUP BY show_id
+HAVING count(DISTINCT (type, title, director, cast_field, country, date_added, release_year, rating, duration,
+                       listed_in, description)) > 1
+"""

@@ -85,3 +85,9 @@ def test_latest_title_release_keys(spark, sf_dir, odd_dir, which):
     out = t.latest_title_release_job(spark, root).select("title", "release_year", "show_id")
     sql = "SELECT title, release_year, show_id FROM (" + t.LATEST_TITLE_RELEASE_SQL + ")"
     assert_matches_sql(out, sql, root)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_title_relistings(spark, sf_dir, odd_dir, which):
+    root = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(t.title_relistings_job(spark, root), t.TITLE_RELISTINGS_SQL, root)
