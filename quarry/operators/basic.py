@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import as_date, as_timestamp, parse_date
 from quarry.functions.text import char_length, first_item, item_count, list_items
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.sequence import ordered_sequence
+from quarry.operators.sequence import neighbour_values, ordered_sequence
 
 
 def _c(col: Column | str) -> Column:
@@ -246,9 +246,9 @@ def category_histogram(df: DataFrame, keys: Sequence[str], col: str, labels: Seq
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], alias: str = "row_number"
                 ) -> DataFrame:
-    """Position within each group (a window per group; for a hot or global order
-    use ``quarry.operators.sequence.ordered_sequence``)."""
-    return df.withColumn(alias, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    """1-based position within each group, distributed by range so that a
+    large group is not numbered in a single task."""
+    return ordered_sequence(df, order, keys, position_col=alias)
 
 
 def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], alias: str = "rank") -> DataFrame:
@@ -257,10 +257,9 @@ def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], alias
 
 
 def lag_lead(df: DataFrame, keys: Sequence[str], order: Sequence[Column], col: str, default=0) -> DataFrame:
-    """Previous and next value of ``col`` in the group, ``default`` at the edges."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumns({f"prev_{col}": F.lag(col, 1, default).over(w),
-                           f"next_{col}": F.lead(col, 1, default).over(w)})
+    """Previous and next value of ``col`` in the group, ``default`` at the edges
+    (positions and joins instead of a window per group)."""
+    return neighbour_values(df, order, keys, col, f"prev_{col}", f"next_{col}", default)
 
 
 def partition_counts(df: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:

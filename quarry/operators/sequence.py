@@ -187,3 +187,37 @@ def distributed_ranks(df: DataFrame, order_col: str, descending: bool = True,
             cond2 = e if cond2 is None else cond2 & e
         out = out.join(dense, cond2, "left").drop(*ren2.values())
     return out
+
+
+def neighbour_values(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], value_col: str,
+                     prev_col: str, next_col: str, default=None) -> DataFrame:
+    """Add the previous and next row's ``value_col`` within each group, like
+    ``lag`` / ``lead``; ``default`` where there is no such row (a neighbour's
+    NULL value stays NULL).
+
+    Rows are numbered with ``ordered_sequence`` and joined to the rows at
+    position - 1 and + 1 of the same group: shuffle joins on a unique key, so a
+    very large group is spread over all tasks.
+    """
+    group_cols = list(partition_by)
+    seq = ordered_sequence(df, order_by, group_cols, position_col="__nb_pos")
+
+    def shifted(shift: int, prefix: str, alias: str) -> DataFrame:
+        return seq.select(*[F.col(g).alias(f"{prefix}{g}") for g in group_cols],
+                          (F.col("__nb_pos") + shift).alias(f"{prefix}pos"),
+                          F.col(value_col).alias(alias), F.lit(True).alias(f"{prefix}hit"))
+
+    def cond(prefix: str):
+        c = F.col("__nb_pos") == F.col(f"{prefix}pos")
+        for g in group_cols:
+            c = c & F.col(g).eqNullSafe(F.col(f"{prefix}{g}"))
+        return c
+
+    prev = shifted(1, "__p_", "__prev_value")
+    nxt = shifted(-1, "__n_", "__next_value")
+    out = seq.join(prev, cond("__p_"), "left").join(nxt, cond("__n_"), "left")
+    fill = F.lit(default)
+    return out.select(
+        *[F.col(c) for c in df.columns],
+        F.when(F.col("__p_hit").isNull(), fill).otherwise(F.col("__prev_value")).alias(prev_col),
+        F.when(F.col("__n_hit").isNull(), fill).otherwise(F.col("__next_value")).alias(next_col))

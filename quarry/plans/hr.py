@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.basic import tenure
 from quarry.functions.labels import bucketize
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.sequence import ordered_sequence
+from quarry.operators.sequence import neighbour_values, ordered_sequence
 from quarry.session import REPORT_DATE, read_table
 
 EMPLOYEE_COLS = ["employee_id", "first_name", "last_name"]
@@ -283,28 +283,12 @@ def salary_neighbours(employees: DataFrame) -> DataFrame:
     """Previous and next salary within the department (ascending), 0 at the edges.
 
     Rows are numbered per department by the distributed sequence operator and
-    each row is joined to the rows at position - 1 and + 1: two shuffle joins
-    on a unique key, so a large department spreads over all tasks.
+    joined to their neighbours by position, so a large department spreads
+    over all tasks.
     """
     base = employees.select(*EMPLOYEE_COLS, "department", "salary")
-    seq = ordered_sequence(base, _salary_order(ascending=True), partition_by=["department"],
-                           position_col="pos")
-    nb = seq.select(F.col("department").alias("nb_department"), F.col("pos").alias("nb_pos"),
-                    F.col("salary").alias("nb_salary"))
-    prev = nb.select(F.col("nb_department").alias("p_department"),
-                     (F.col("nb_pos") + 1).alias("p_pos"),
-                     F.col("nb_salary").alias("prev_value"), F.lit(True).alias("has_prev"))
-    nxt = nb.select(F.col("nb_department").alias("n_department"),
-                    (F.col("nb_pos") - 1).alias("n_pos"),
-                    F.col("nb_salary").alias("next_value"), F.lit(True).alias("has_next"))
-    out = seq.join(prev, F.col("department").eqNullSafe(F.col("p_department"))
-                   & (F.col("pos") == F.col("p_pos")), "left")
-    out = out.join(nxt, F.col("department").eqNullSafe(F.col("n_department"))
-                   & (F.col("pos") == F.col("n_pos")), "left")
-    return out.select(
-        *EMPLOYEE_COLS, "department", "salary",
-        F.when(F.col("has_prev").isNull(), F.lit(0.0)).otherwise(F.col("prev_value")).alias("prev_salary"),
-        F.when(F.col("has_next").isNull(), F.lit(0.0)).otherwise(F.col("next_value")).alias("next_salary"))
+    return neighbour_values(base, _salary_order(ascending=True), ["department"], "salary",
+                            "prev_salary", "next_salary", default=0.0)
 
 
 def salary_neighbours_job(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,21 @@ def test_ranks_per_group(spark):
                 rank = 1 + sum(1 for x in values if x is not None and x > v)
                 dense = 1 + sum(1 for x in distinct if x > v)
             assert out[r[0]] == (rank, dense), (r, has_null)
+
+
+def test_neighbours_per_group(spark):
+    from quarry.operators.sequence import neighbour_values
+
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id long, g string, v double").repartition(6)
+    out = neighbour_values(df, [F.col("id").asc()], ["g"], "v", "prev_v", "next_v", default=-1.0)
+    got = {r.id: (r.prev_v, r.next_v) for r in out.collect()}
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r[1]].append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: r[0])
+        for i, r in enumerate(members):
+            prev = members[i - 1][2] if i > 0 else -1.0
+            nxt = members[i + 1][2] if i + 1 < len(members) else -1.0
+            assert got[r[0]] == (prev, nxt)
