@@ -160,33 +160,27 @@ def distributed_ranks(df: DataFrame, order_col: str, descending: bool = True,
                       dense_col: str | None = "dense_rank") -> DataFrame:
     """``rank`` and ``dense_rank`` by ``order_col`` (NULLs last) without a global window.
 
-    rank is the first position of the row's value; dense rank is the position
-    of the value among the distinct values.  Both come from the distributed
-    sequence operator and are joined back on (group, value), NULL matching NULL.
+    Rows are counted per (group, value) first; only these value rows are
+    numbered by the distributed sequence operator, with a running sum of the
+    counts.  A value's dense rank is its position, and its rank is the running
+    count of rows up to and including the value, minus its own count, plus
+    one.  The ranks are joined back on (group, value), NULL matching NULL.
     """
     group_cols = list(partition_by)
     order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
-    positioned = ordered_sequence(df, [order], group_cols, position_col="__rank_pos")
-    firsts = positioned.groupBy(*group_cols, order_col).agg(F.min("__rank_pos").alias(rank_col))
+    counts = df.groupBy(*group_cols, order_col).agg(F.count(F.lit(1)).alias("__rk_n"))
+    ranked = ordered_sequence(counts, [order], group_cols, value_col="__rk_n",
+                              position_col="__rk_dense", running_col="__rk_run")
     keys = [*group_cols, order_col]
     ren = {c: f"__rk_{i}" for i, c in enumerate(keys)}
-    firsts = firsts.withColumnsRenamed(ren)
+    values = ranked.select(*[F.col(c).alias(ren[c]) for c in keys],
+                           (F.col("__rk_run") - F.col("__rk_n") + 1).cast("long").alias(rank_col),
+                           *([F.col("__rk_dense").alias(dense_col)] if dense_col else []))
     cond = None
     for c in keys:
         e = F.col(c).eqNullSafe(F.col(ren[c]))
         cond = e if cond is None else cond & e
-    out = positioned.join(firsts, cond, "left").drop(*ren.values(), "__rank_pos")
-    if dense_col:
-        values = df.select(*keys).distinct()
-        dense = ordered_sequence(values, [order], group_cols, position_col=dense_col)
-        ren2 = {c: f"__dk_{i}" for i, c in enumerate(keys)}
-        dense = dense.withColumnsRenamed(ren2)
-        cond2 = None
-        for c in keys:
-            e = F.col(c).eqNullSafe(F.col(ren2[c]))
-            cond2 = e if cond2 is None else cond2 & e
-        out = out.join(dense, cond2, "left").drop(*ren2.values())
-    return out
+    return df.join(values, cond, "left").drop(*ren.values())
 
 
 def neighbour_values(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], value_col: str,

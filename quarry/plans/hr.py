@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.basic import tenure
 from quarry.functions.labels import bucketize
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.sequence import neighbour_values, ordered_sequence
+from quarry.operators.sequence import distributed_ranks, neighbour_values, ordered_sequence
 from quarry.session import REPORT_DATE, read_table
 
 EMPLOYEE_COLS = ["employee_id", "first_name", "last_name"]
@@ -239,29 +239,20 @@ WINDOW w AS (ORDER BY salary DESC NULLS LAST, employee_id, first_name, last_name
 def department_salary_rank(employees: DataFrame) -> DataFrame:
     """Position, rank and dense rank of each employee by salary within the department.
 
-    The row position comes from the distributed sequence operator; rank is the
-    first position of each (department, salary) and dense rank the position of
-    the salary among the department's distinct salaries, both joined back from
-    aggregates so that no department-wide window is needed.
+    The row position comes from the distributed sequence operator; rank and
+    dense rank come from the department's distinct salaries (numbered with a
+    running count of their rows) and are joined back, so no department-wide
+    window is needed.
     """
     base = employees.select(*EMPLOYEE_COLS, "department", "salary")
-    ranked = ordered_sequence(base, _salary_order(ascending=False), partition_by=["department"],
-                              position_col="rank_in_dept")
-    firsts = ranked.groupBy("department", "salary").agg(
-        F.min("rank_in_dept").alias("salary_rank")).withColumnsRenamed(
-        {"department": "f_department", "salary": "f_salary"})
-    distinct_salaries = base.select("department", "salary").distinct()
-    dense = ordered_sequence(distinct_salaries, [F.col("salary").desc_nulls_last()],
-                             partition_by=["department"], position_col="salary_dense_rank")
-    dense = dense.withColumnsRenamed({"department": "d_department", "salary": "d_salary"})
-    out = ranked.join(firsts, F.col("department").eqNullSafe(F.col("f_department"))
-                      & F.col("salary").eqNullSafe(F.col("f_salary")), "left")
-    out = out.join(dense, F.col("department").eqNullSafe(F.col("d_department"))
-                   & F.col("salary").eqNullSafe(F.col("d_salary")), "left")
-    return out.select(*EMPLOYEE_COLS, "department", "salary",
-                      F.col("rank_in_dept").cast("int").alias("rank_in_dept"),
-                      F.col("salary_rank").cast("int").alias("salary_rank"),
-                      F.col("salary_dense_rank").cast("int").alias("salary_dense_rank"))
+    positioned = ordered_sequence(base, _salary_order(ascending=False), partition_by=["department"],
+                                  position_col="rank_in_dept")
+    ranked = distributed_ranks(positioned, "salary", True, ["department"], rank_col="salary_rank",
+                               dense_col="salary_dense_rank")
+    return ranked.select(*EMPLOYEE_COLS, "department", "salary",
+                         F.col("rank_in_dept").cast("int").alias("rank_in_dept"),
+                         F.col("salary_rank").cast("int").alias("salary_rank"),
+                         F.col("salary_dense_rank").cast("int").alias("salary_dense_rank"))
 
 
 def department_salary_rank_job(spark: SparkSession, root: str) -> DataFrame:
