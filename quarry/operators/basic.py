@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import as_date, as_timestamp, parse_date
 from quarry.functions.text import char_length, first_item, item_count, list_items
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.sequence import neighbour_values, ordered_sequence
+from quarry.operators.sequence import distributed_ranks, neighbour_values, ordered_sequence
 
 
 def _c(col: Column | str) -> Column:
@@ -251,9 +251,15 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ali
     return ordered_sequence(df, order, keys, position_col=alias)
 
 
-def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], alias: str = "rank") -> DataFrame:
-    """Rank with gaps after ties within each group."""
-    return df.withColumn(alias, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+def rank_rows(df: DataFrame, keys: Sequence[str], orders: Mapping[str, tuple[str, bool]]) -> DataFrame:
+    """One rank column per ordering: ``orders`` maps an output column to
+    (order column, descending).  Ranks leave gaps after ties and put NULLs
+    last; each is computed from the group's distinct values, so a large group
+    is never ranked in a single task."""
+    out = df
+    for alias, (col, descending) in orders.items():
+        out = distributed_ranks(out, col, descending, keys, rank_col=alias, dense_col=None)
+    return out
 
 
 def lag_lead(df: DataFrame, keys: Sequence[str], order: Sequence[Column], col: str, default=0) -> DataFrame:

@@ -70,3 +70,13 @@ def test_for_each_row_runs_on_every_row(spark):
 
     b.for_each_row(_people(spark), add)
     assert acc.value == 1 + 2 + 3 + 4 + 4
+
+
+def test_rank_rows_two_orderings(spark):
+    df = spark.createDataFrame(
+        [(1, "A", 10.0, 5), (2, "A", 30.0, 5), (3, "A", 30.0, 1), (4, "A", None, 9), (5, "B", 1.0, None)],
+        "id long, g string, price double, reviews int")
+    got = {r.id: (r.price_rank, r.popularity_rank)
+           for r in b.rank_rows(df, ["g"], {"price_rank": ("price", True),
+                                            "popularity_rank": ("reviews", True)}).collect()}
+    assert got == {1: (3, 2), 2: (1, 2), 3: (1, 4), 4: (4, 1), 5: (1, 1)}
