@@ -81,3 +81,28 @@ def test_neighbours_per_group(spark):
             prev = members[i - 1][2] if i > 0 else -1.0
             nxt = members[i + 1][2] if i + 1 < len(members) else -1.0
             assert got[r[0]] == (prev, nxt)
+
+
+def test_random_inputs_against_python(spark):
+    import random
+
+    for seed in (1, 2, 3):
+        rng = random.Random(seed)
+        # Generated rows: a few groups (one NULL), heavy ties on the order value, NULL values.
+        rows = [(i, rng.choice(["a", "b", None, "a", "a"]), rng.choice([None, 1.0, 2.0, 2.0, 3.5]))
+                for i in range(rng.randint(50, 600))]
+        df = spark.createDataFrame(rows, "id long, g string, v double").repartition(rng.randint(1, 7))
+        seq = ordered_sequence(df, [F.col("v").asc_nulls_first(), F.col("id").desc()], ["g"], value_col="v",
+                               position_col="pos", running_col="run")
+        got = {r.id: (r.pos, r.run) for r in seq.collect()}
+        groups = defaultdict(list)
+        for r in rows:
+            groups[r[1]].append(r)
+        for members in groups.values():
+            members.sort(key=lambda r: (r[2] is not None, r[2] or 0.0, -r[0]))
+            total = None
+            for pos, r in enumerate(members, start=1):
+                if r[2] is not None:
+                    total = (total or 0.0) + r[2]
+                assert got[r[0]][0] == pos
+                assert got[r[0]][1] == total or abs(got[r[0]][1] - total) < 1e-9
