@@ -114,3 +114,23 @@ def test_exports_round_trip(spark, sf_dir):
     expected = sorted(rows_of(rows), key=str)
     assert sorted(rows_of(from_csv), key=str) == expected
     assert sorted(rows_of(from_json), key=str) == expected
+
+
+def test_clustering_narrows_file_ranges(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    silver = m.silver_listings(read_table(spark, sf_dir, "listings")).select(*layout.CLUSTER_OUTPUT)
+    dest = tempfile.mkdtemp(prefix="zc-") + "/t"
+    layout.cluster_listings(silver, dest)
+    clustered = spark.read.parquet(dest)
+    files = clustered.select(F.input_file_name().alias("f")).distinct().count()
+    rnd = tempfile.mkdtemp(prefix="zr-") + "/t"
+    silver.repartition(files).write.parquet(rnd)
+
+    def mean_width(df, col):
+        per_file = df.groupBy(F.input_file_name()).agg((F.max(col) - F.min(col)).alias("w"))
+        return per_file.agg(F.avg("w")).first()[0]
+
+    random_layout = spark.read.parquet(rnd)
+    assert mean_width(clustered, "latitude") < mean_width(random_layout, "latitude")
+    assert mean_width(clustered, "price") < mean_width(random_layout, "price")
