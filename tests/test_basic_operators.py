@@ -80,3 +80,14 @@ def test_rank_rows_two_orderings(spark):
            for r in b.rank_rows(df, ["g"], {"price_rank": ("price", True),
                                             "popularity_rank": ("reviews", True)}).collect()}
     assert got == {1: (3, 2), 2: (1, 2), 3: (1, 4), 4: (4, 1), 5: (1, 1)}
+
+
+def test_bounded_broadcast_checks_size(spark):
+    from quarry.operators.joins import bounded_broadcast
+
+    small = spark.range(5)
+    assert bounded_broadcast(small, max_rows=2) is small
+    hinted = bounded_broadcast(small, max_rows=10)
+    assert hinted is not small
+    plan = spark.range(100).join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
