@@ -14,6 +14,7 @@ from quarry.functions.labels import bucketize, bucketize_at_least, map_categorie
 from quarry.functions.text import (
     char_length,
     clean_money,
+    extract_duration,
     first_item,
     is_digits,
     is_money_text,
@@ -27,7 +28,7 @@ from quarry.functions.text import (
 
 __all__ = [
     "as_date", "as_timestamp", "bucketize", "bucketize_at_least", "calendar_features",
-    "char_length", "clean_money", "epoch_millis_to_timestamp", "first_item", "is_digits",
+    "char_length", "clean_money", "epoch_millis_to_timestamp", "extract_duration", "first_item", "is_digits",
     "is_money_text", "is_weekend", "item_count", "sentiment_lexicon", "list_items",
     "map_categories", "parse_date", "season", "sentiment_category", "sort_by_category",
     "sentiment_tiered", "timestamp_to_epoch_millis", "whole_word_hits",
