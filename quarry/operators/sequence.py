@@ -106,7 +106,9 @@ def ordered_sequence(df: DataFrame, order_by: Sequence[Column], partition_by: Se
     (NULL while no value has been seen), like
     ``sum(value).over(w.rowsBetween(unboundedPreceding, currentRow))``.
     Rows that tie on every sort key get consecutive positions in an
-    unspecified order, as with ``row_number``.
+    unspecified order, as with ``row_number``.  Group boundaries inside a
+    range are found from a 64-bit hash of the group columns, compared between
+    neighbouring rows of the sorted range.
     """
     group_cols = list(partition_by)
     key = F.xxhash64(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0).cast("long")
