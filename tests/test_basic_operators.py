@@ -91,3 +91,22 @@ def test_bounded_broadcast_checks_size(spark):
     assert hinted is not small
     plan = spark.range(100).join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_small_generic_helpers(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([("2014-03-02", 1999, 3.0), ("bad", 2021, None), (None, None, 1.0)],
+                               "d string, y int, v double")
+    dated = b.to_dates(df, ["d"])
+    assert [r.d for r in dated.collect()] == [dt.date(2014, 3, 2), None, None]
+    t = b.tenure(dated, "d", dt.date(2014, 3, 12)).first()
+    assert (t.days_employed, t.first_anniversary, t.formatted_hire_date) == (10, dt.date(2015, 3, 2), "March 2014")
+    yf = {r.y: (r.decade, r.content_age) for r in b.year_features(df, "y", dt.date(2024, 5, 15)).collect()}
+    assert yf == {1999: (1990, 25), 2021: (2020, 3), None: (None, None)}
+    stamped = b.stamp_audit(df, dt.datetime(2024, 5, 15), "v2").first()
+    assert stamped.processing_version == "v2" and stamped.created_at == stamped.updated_at
+    numbered = b.number_rows_global(df, [F.col("v").asc_nulls_last(), F.col("y").asc_nulls_first()], "n")
+    assert sorted((r.v, r.n) for r in numbered.collect() if r.v is not None) == [(1.0, 1), (3.0, 2)]
+    run = {r.y: r.running_total for r in b.running_total(df, [F.col("y").asc_nulls_first()], "v").collect()}
+    assert run == {None: 1.0, 1999: 4.0, 2021: 4.0}
