@@ -10,6 +10,7 @@ from quarry.llm.mixture import mix_sources
 from quarry.llm.packing import pack_documents
 from quarry.llm.pivot_search import quantise, top_products
 from quarry.llm.sharding import shuffle_into_shards
+from quarry.llm.toxicity import add_toxicity, train_toxicity
 from quarry.llm.warc import mark_revisits, read_archives, write_archives
 from quarry.session import read_table, work_dir
 
@@ -46,6 +47,15 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return mix_sources(read_table(spark, root, "documents"), (1, 2, 3), max_repeats=3)
 
 
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents, from a model that never saw the held-out third of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    return add_toxicity(docs.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents shuffled into eight shards of equal row counts."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
