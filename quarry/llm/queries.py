@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.host_quality import judge_by_host
 from quarry.llm.mixture import mix_sources
+from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.pivot_search import quantise, top_products
 from quarry.llm.sharding import shuffle_into_shards
@@ -37,6 +38,11 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
         number("refers_to").alias("refers_to"))
 
 
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their group of near copies, by pairs of neighbouring words."""
+    return near_duplicates(read_table(spark, root, "documents"), words=2, percent=80)
+
+
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and host-level verdicts of all documents; their source is the host."""
     return judge_by_host(read_table(spark, root, "documents"), "source")
