@@ -49,31 +49,36 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return (mix(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2")
 
 
+def hashed_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted 64-bit hashes of each whole text's shingles; empty without words."""
+    for _, data, offsets in text_slices(texts):
+        data = lower_ascii(data)
+        starts, ends, firsts = word_bounds(data, offsets)
+        hashes = substring_hashes(data, starts, ends)
+        grams, at = ngram_hashes(hashes, firsts, words)
+        cuts = np.searchsorted(at, firsts)
+        for i in range(len(offsets) - 1):
+            own = grams[cuts[i]:cuts[i + 1]]
+            if not len(own) and firsts[i] < firsts[i + 1]:  # too few words: all of them as one
+                few = hashes[firsts[i]:firsts[i + 1]]
+                own = ngram_hashes(few, np.array([0, len(few)]), len(few))[0]
+            yield np.unique(own)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, key_a, key_b, tokens): set size, 128-bit set key and sketch of each whole text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                data = lower_ascii(data)
-                starts, ends, firsts = word_bounds(data, offsets)
-                hashes = substring_hashes(data, starts, ends)
-                grams, at = ngram_hashes(hashes, firsts, words)
-                cuts = np.searchsorted(at, firsts)
-                rows = []
-                for i in range(len(offsets) - 1):
-                    own = grams[cuts[i]:cuts[i + 1]]
-                    if not len(own) and firsts[i] < firsts[i + 1]:  # too few words: all of them as one
-                        few = hashes[firsts[i]:firsts[i + 1]]
-                        own = ngram_hashes(few, np.array([0, len(few)]), len(few))[0]
-                    own = np.unique(own)
-                    keys = (own.sum(dtype=np.uint64), mix(own + np.uint64(77)).sum(dtype=np.uint64))
-                    rows.append((len(own), *(int(k.astype(np.int64)) for k in keys),
-                                 sketch(own).tobytes() if len(own) else None))
-                size, key_a, key_b, tokens = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(rows)), pa.array(size, pa.int64()), pa.array(key_a, pa.int64()),
-                     pa.array(key_b, pa.int64()), pa.array(tokens, pa.binary())],
-                    names=["doc_id", "n_shingles", "key_a", "key_b", "tokens"])
+            size, key_a, key_b, tokens = [], [], [], []
+            for own in hashed_sets(batch.column(1), words):
+                size.append(len(own))
+                key_a.append(int(own.sum(dtype=np.uint64).astype(np.int64)))
+                key_b.append(int(mix(own + np.uint64(77)).sum(dtype=np.uint64).astype(np.int64)))
+                tokens.append(sketch(own).tobytes() if len(own) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(key_a, pa.int64()),
+                 pa.array(key_b, pa.int64()), pa.array(tokens, pa.binary())],
+                names=["doc_id", "n_shingles", "key_a", "key_b", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(
         scan, "doc_id long, n_shingles long, key_a long, key_b long, tokens binary")
@@ -112,13 +117,13 @@ def _branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [batch.column(0).take(pa.array(row)), pa.array(node.astype(np.int64))], names=["doc_id", "node"])
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links (strongest first), as indices into them, and each row's tree."""
+def spanning_links(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
+    """Indices of links that connect what all links connect: a forest, made of the first ones where it can."""
     tree, chosen, left = np.arange(rows), [], np.arange(len(a))
     while True:
         left = left[tree[a[left]] != tree[b[left]]]
         if not len(left):
-            return np.concatenate([*chosen, left]), tree
+            return np.concatenate([*chosen, left])
         first = np.full(rows, len(a))
         np.minimum.at(first, tree[a[left]], left)
         np.minimum.at(first, tree[b[left]], left)
@@ -134,54 +139,82 @@ def spanning_links(a: np.ndarray, b: np.ndarray, rows: int) -> tuple[np.ndarray,
         tree = name[tree]
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows (node, chunk, doc_id, tokens) of each node; nodes arrive in one piece.
-
-    Pairs that are surely alike only need to connect their rows, so a spanning
-    forest of them is enough; pairs in doubt all count, unless sure ones
-    connect them already.
-    """
-    spread = np.sqrt(threshold * (1 - threshold) / TOKENS)
-    least, sure = threshold - 4 * spread, min(threshold + 3.5 * spread, 1.0)
-
-    def pairs(held: pa.Table) -> pa.RecordBatch:
-        node, ids = held.column("node").to_numpy(), held.column("doc_id").to_numpy()
-        chunk, tokens = held.column("chunk").to_numpy(), _tokens(held.column("tokens"))
-        found, at, lag = [], np.arange(len(node)), 0
-        while len(at):
-            lag += 1
-            at = at[at + lag < len(node)]
-            at = at[(node[at] == node[at + lag]) & (chunk[at] == chunk[at + lag])]
-            for part in range(0, len(at), 16384):
-                one = at[part:part + 16384]
-                alike = (tokens[one] == tokens[one + lag]).mean(axis=1)
-                near = alike >= least
-                found.append((one[near], one[near] + lag, alike[near]))
-        a, b, alike = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
-        order = np.argsort(-alike, kind="stable")
-        a, b, alike = a[order], b[order], alike[order]
-        certain = int((alike >= sure).sum())
-        links, tree = spanning_links(a[:certain], b[:certain], len(node))
-        doubtful = certain + np.flatnonzero(tree[a[certain:]] != tree[b[certain:]])
-        keep = np.concatenate([links, doubtful])
-        one, two = ids[a[keep]], ids[b[keep]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], names=["a", "b"])
-
+def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows sorted by (node, chunk) so that no node's chunk is split."""
     held = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         node, chunk = held.column("node").to_numpy(), held.column("chunk").to_numpy()
-        open_from = np.flatnonzero((node != node[-1]) | (chunk != chunk[-1]))[-1:] + 1 if len(node) else []
-        if len(open_from):
-            yield pairs(held.slice(0, int(open_from[0])))
-            held = held.slice(int(open_from[0]))
-    if held is not None and held.num_rows:
-        yield pairs(held)
-
-
-def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of documents that share a node of some tree and have similar sketches."""
+        before = np.flatnonzero((node != node[-1]) | (chunk != chunk[-1]))
+        if len(before):
+            yield held.slice(0, int(before[-1]) + 1)
+            held = held.slice(int(before[-1]) + 1)
+    if held is not None:
+        yield held
+
+
+def _link_batch(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
+
+
+def similar_rows(held: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of one node, but of different components, whose sketches agree in ``least`` or more."""
+    node, chunk, component = (held.column(c).to_numpy() for c in ("node", "chunk", "component"))
+    tokens = _tokens(held.column("tokens"))
+    found, at, lag = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], np.arange(len(node)), 0
+    while len(at):
+        lag += 1
+        at = at[at + lag < len(node)]
+        at = at[(node[at] == node[at + lag]) & (chunk[at] == chunk[at + lag])]
+        apart = at[component[at] != component[at + lag]]
+        for part in range(0, len(apart), 16384):
+            one = apart[part:part + 16384]
+            alike = (tokens[one] == tokens[one + lag]).mean(axis=1)
+            near = alike >= least
+            found.append((one[near], one[near] + lag, alike[near]))
+    a, b, alike = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(-alike, kind="stable")
+    return a[order], b[order], alike[order]
+
+
+def common_counts(sets: list[np.ndarray], block: int = 4096) -> np.ndarray:
+    """How many elements every two of the sets share."""
+    sizes = [len(s) for s in sets]
+    _, token, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)[uses[token] > 1]
+    token = np.unique(token[uses[token] > 1], return_inverse=True)[1]
+    order = np.argsort(token, kind="stable")
+    row, token = row[order], token[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(token[-1]) + 1 if len(token) else 0, block):
+        part = slice(*np.searchsorted(token, [first, first + block]))
+        has = np.zeros((len(sets), block), dtype=np.float32)
+        has[row[part], token[part] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def _exact_links(held: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """A forest of the true links in each node, from whole shingle sets."""
+    node, chunk, ids, component = (held.column(c).to_numpy() for c in ("node", "chunk", "doc_id", "component"))
+    cuts = np.flatnonzero(np.diff(node, prepend=node[0] - 1).astype(bool) | np.diff(chunk, prepend=-1).astype(bool))
+    sets = [np.frombuffer(s, dtype="<u8") for s in held.column("shingles").to_pylist()]
+    for first, last in zip(cuts, [*cuts[1:], len(node)], strict=True):
+        size = np.array([len(s) for s in sets[first:last]])
+        common = common_counts(sets[first:last])
+        alike = (100 * common >= percent * (size + size[:, None] - common)) & (
+            component[first:last] != component[first:last, None])
+        a, b = np.nonzero(np.triu(alike, 1))
+        keep = spanning_links(a, b, last - first)
+        yield _link_batch(ids[first:last], a[keep], b[keep])
+
+
+def tree_nodes(sketches: DataFrame) -> DataFrame:
+    """The small nodes of all trees with two documents or more, as (node, chunk, doc_id)."""
     rows = sketches.select("doc_id", "tokens").mapInArrow(_branch_batches, "doc_id long, node long")
     found = None
     for turn in range(ROUNDS):
@@ -189,7 +222,7 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
         sizes = stored(rows.groupBy("node").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), f"nodes_{turn}")
         last = turn == ROUNDS - 1
         ready = sizes if last else sizes.where(F.col("rows") <= NODE_ROWS)
-        # A node that ten and more tokens couldn't part is one dense group.  It is compared in
+        # A node that so many tokens couldn't part is one dense group.  It is compared in
         # chunks, and some of its rows join every chunk to connect them.
         chunks = F.ceil(F.col("rows") / NODE_ROWS).cast("int")
         draw = F.pmod(F.xxhash64("doc_id", "node"), F.lit(1 << 30))
@@ -197,17 +230,75 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
         members = rows.join(ready, "node").select("node", "doc_id", F.explode(
             F.when(anchor, F.sequence(F.lit(0), chunks - 1))
             .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), chunks).cast("int")))).alias("chunk"))
-        members = members.join(sketches.select("doc_id", "tokens"), "doc_id").select("node", "chunk", "doc_id", "tokens")
-        pairs = members.repartition("node", "chunk").sortWithinPartitions("node", "chunk").mapInArrow(
-            lambda batches: _compare_nodes(batches, threshold), "a long, b long")
-        found = pairs if found is None else found.unionAll(pairs)
+        found = members if found is None else found.unionByName(members)
         large = sizes.where(F.col("rows") > NODE_ROWS)
         if last or large.isEmpty():
-            return found.distinct()
+            return stored(found, "tree_nodes")
         rows = (rows.join(large, "node", "left_semi").join(sketches.select("doc_id", "tokens"), "doc_id")
                 .select("doc_id", "tokens", "node").mapInArrow(_branch_batches, "doc_id long, node long"))
 
 
+def least_agreement(percent: int) -> float:
+    """What sketches of a pair at the threshold agree in, less three standard deviations."""
+    share = percent / 100
+    return share - 3 * np.sqrt(share * (1 - share) / TOKENS)
+
+
+def by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition("node", "chunk").sortWithinPartitions("node", "chunk")
+
+
+def strongest_pairs(nodes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b): in each node, a forest of the most similar sketches."""
+    least = least_agreement(percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_nodes(batches):
+            a, b, _ = similar_rows(held, least)
+            keep = spanning_links(a, b, held.num_rows)
+            yield _link_batch(held.column("doc_id").to_numpy(), a[keep], b[keep])
+
+    rows = nodes.join(sketches.withColumn("component", F.col("doc_id")), "doc_id")
+    return by_node(rows.select("node", "chunk", "doc_id", "component", "tokens")).mapInArrow(
+        compare, "a long, b long").distinct()
+
+
+def remaining_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """True links (a, b) between components, from whole sets compared inside the nodes.
+
+    ``sketches`` has (doc_id, component, tokens).  Only rows with a similar
+    sketch in another component get their sets, so the output and the rows
+    moved grow with the documents and not with their pairs.
+    """
+    least = least_agreement(percent)
+
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_nodes(batches):
+            a, b, _ = similar_rows(held, least)
+            rows = held.select(["node", "chunk", "doc_id", "component"]).take(pa.array(np.union1d(a, b).astype(np.int64)))
+            yield from rows.to_batches()
+
+    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.astype("<u8").tobytes() for s in hashed_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_nodes(batches):
+            yield from _exact_links(held, percent)
+
+    rows = nodes.join(sketches, "doc_id").select("node", "chunk", "doc_id", "component", "tokens")
+    rows = stored(by_node(rows).mapInArrow(doubtful, "node long, chunk int, doc_id long, component long"), "doubtful_rows")
+    sets = texts_of(docs, rows.select("doc_id")).mapInArrow(to_sets, "doc_id long, shingles binary")
+    return by_node(rows.join(sets, "doc_id")).mapInArrow(compare, "a long, b long").distinct()
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``ids``."""
+    ids = stored(ids.distinct(), "wanted_ids")
+    return docs.select("doc_id", "text").join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "left_semi")
+
+
 def text_shingles(text: str, words: int) -> set:
     """The exact shingles of a text; one shorter than ``words`` is a single shingle."""
     all_words = text.encode().lower().split()
@@ -229,8 +320,7 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
                 good.append(100 * common >= percent * (len(known) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
-    texts = docs.select("doc_id", "text").join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "left_semi")
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     with_a = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return with_a.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
@@ -250,8 +340,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     # Copies have equal sketches, so grouping by them too costs nothing.
     classes = stored(filled.groupBy("key_a", "key_b", "tokens").agg(F.min("doc_id").alias("doc_id")), "set_classes")
-    pairs = stored(candidate_pairs(classes, percent / 100), "candidate_pairs")
-    links = stored(confirm_pairs(pairs, docs, words, percent), "confirmed_links")
+    nodes = tree_nodes(classes)
+    # The strongest candidates join most of each group.  What their confirmed links leave apart is
+    # compared once more, exactly and in full.
+    pairs = stored(strongest_pairs(nodes, classes.select("doc_id", "tokens"), percent), "strongest_pairs")
+    links = stored(confirm_pairs(pairs, docs, words, percent), "strongest_links")
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    apart = classes.join(groups, "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), "tokens")
+    links = links.unionAll(stored(remaining_links(nodes, apart, docs, words, percent), "remaining_links"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     named = classes.join(groups, "doc_id", "left").select(
         F.col("key_a").alias("class_a"), F.col("key_b").alias("class_b"),
