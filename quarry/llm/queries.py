@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.host_quality import judge_by_host
+from quarry.llm.line_dedup import remove_repeated_lines
 from quarry.llm.mixture import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
@@ -62,6 +63,12 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without their near-repeated lines, with their length before and after."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
+    return remove_repeated_lines(docs).select("doc_id", "chars_before", F.length("text").alias("chars_after"), "text")
+
+
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents shuffled into eight shards of equal row counts."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
