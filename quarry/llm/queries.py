@@ -11,6 +11,7 @@ from quarry.llm.mixture import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.pivot_search import quantise, top_products
+from quarry.llm.repeated_passages import cut_repeated_passages
 from quarry.llm.sharding import shuffle_into_shards
 from quarry.llm.toxicity import add_toxicity, train_toxicity
 from quarry.llm.warc import mark_revisits, read_archives, write_archives
@@ -84,3 +85,9 @@ def pack_windows(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read_table(spark, root, "documents")).withColumn(
         "ids_crc32", F.crc32("ids")).drop("ids").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step_group")
+
+
+def cut_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What all documents lose when every 50-byte string stays only in the first document that has it."""
+    return cut_repeated_passages(read_table(spark, root, "documents"), length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
