@@ -81,13 +81,15 @@ def shared_triggers(docs: DataFrame, length: int) -> np.ndarray:
                 found.append(trigger[np.append([True, True], trigger[2:] != trigger[:-2])[:len(trigger)]])  # twice at most
             trigger = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
             if len(trigger):
-                yield _blobs((trigger >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), "bucket", {"triggers": trigger})
+                # 40 bits tell triggers apart: those of the bucket and 32 more.
+                yield _blobs((trigger >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), "bucket",
+                             {"triggers": (trigger >> np.uint64(32 - BUCKET_BITS)).astype("<u4")})
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, trigger in _by_bucket(batches, ["<u8"]):
+        for bucket, trigger in _by_bucket(batches, ["<u4"]):
             trigger = np.sort(trigger)
             bits = np.zeros(1 << (TABLE_BITS - BUCKET_BITS), dtype=bool)
-            bits[(trigger[1:][trigger[1:] == trigger[:-1]] >> np.uint64(64 - TABLE_BITS)).astype(np.int64) & (len(bits) - 1)] = True
+            bits[trigger[1:][trigger[1:] == trigger[:-1]] >> np.uint32(32 - TABLE_BITS + BUCKET_BITS)] = True
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["bucket", "bits"])
 
@@ -143,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         table = sent.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, data, offsets in text_slices(batch.column(1), max_bytes=8 << 20):
+            for row, data, offsets in text_slices(batch.column(1)):
                 text, first, last, trigger = phrases(data, offsets, length)
                 bit = (trigger >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 marked = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
