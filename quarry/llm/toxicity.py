@@ -10,6 +10,7 @@ text; a document scores as its worst window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -143,8 +144,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         one = labels.where(F.col(label) == value).select("doc_id", F.lit(value).alias("is_toxic"))
         one = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         sampled = one if sampled is None else sampled.unionAll(one)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").orderBy("doc_id", "text").toArrow()
-    return fit_model([t or "" for t in rows.column("text").to_pylist()], rows.column("is_toxic").to_numpy())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((i, t or "", y) for b in batches for i, t, y in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        if rows:
+            model = fit_model([t for _, t, _ in rows], np.array([y for _, _, y in rows]))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    # The sample is bounded, so one task holds it; the driver only sees the finished model.
+    rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_model([], np.zeros(0, dtype=int))
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "toxicity") -> DataFrame:
