@@ -18,6 +18,9 @@ MODULES = ("quarry.plans.hr", "quarry.plans.titles", "quarry.plans.medallion", "
            "quarry.plans.layout", "quarry.plans.review_text", "quarry.plans.sales", "quarry.streaming.jobs")
 
 
+SHOWN_ROWS = 50
+
+
 def find_job(name: str):
     """The ``<name>_job(spark, root)`` function of the first module defining it."""
     for module in MODULES:
@@ -53,12 +56,17 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"quarry-{args.job}")
+             .config("spark.sql.session.timeZone", "UTC").getOrCreate())
     result = fn(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
+        print(f"{min(SHOWN_ROWS, total := result.count())} of {total} rows shown; --out writes them all")
+    if args.job == "quality_gate" and not result.where("not passed").isEmpty():
+        print("the quality gate failed", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -127,4 +127,4 @@ def extract_duration(col: Column | str) -> Column:
     ``95 min`` is 95, ``3 Seasons`` 30, ``2 h 5 min`` 2, ``unknown`` NULL."""
     c = _c(col)
     first_int = F.regexp_extract(c, r"(\d+)", 1).try_cast("int")
-    return F.when(c.contains("min"), first_int).when(c.contains("Season"), first_int * 10)
+    return F.when(c.contains("min"), first_int).when(c.contains("Season"), F.try_multiply(first_int, F.lit(10)))

@@ -301,9 +301,9 @@ def cumulative_share(df: DataFrame, keys: Sequence[str], period: str, places: in
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """The row with the greatest ``order`` per key (``max_by``; map-side reduced)."""
+    """The row with the greatest ``order`` per key, NULL lowest (``max_by``; map-side reduced)."""
     row = F.struct(*[F.col(c) for c in df.columns])
-    best = df.groupBy(*keys).agg(F.max_by(row, order).alias("__r"))
+    best = df.groupBy(*keys).agg(F.max_by(row, F.struct(order.isNotNull().alias("known"), order.alias("at"))).alias("__r"))
     return best.select("__r.*")
 
 

@@ -167,7 +167,10 @@ def distributed_ranks(df: DataFrame, order_col: str, descending: bool = True,
     counts.  A value's dense rank is its position, and its rank is the running
     count of rows up to and including the value, minus its own count, plus
     one.  The ranks are joined back on (group, value), NULL matching NULL.
+    The input is materialised first: a floating-point sum that was computed
+    again in another row order would no longer equal its value.
     """
+    df = cut_lineage(df)
     group_cols = list(partition_by)
     order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
     counts = df.groupBy(*group_cols, order_col).agg(F.count(F.lit(1)).alias("__rk_n"))

@@ -85,10 +85,10 @@ def experience_level(reviews: Column) -> Column:
 
 
 def weighted_score(parts: list[Column], weights, precision: int = 5, scale: int = 2) -> Column:
-    """Decimal weighted sum rounded half up; NULL if a part is NULL or it overflows."""
+    """Decimal weighted sum of the unrounded parts, rounded half up once; NULL if a part is NULL or it overflows."""
     total = None
     for part, weight in zip(parts, weights):
-        term = F.lit(weight) * part.cast("decimal(20,2)")
+        term = F.lit(weight) * part.cast("decimal(24,10)")
         total = term if total is None else total + term
     return F.round(total, scale).try_cast(f"decimal({precision},{scale})")
 

@@ -183,8 +183,8 @@ gold_hosts AS (
   SELECT host_id, host_name, total_listings, total_reviews, avg_listing_price, avg_rating, total_revenue_estimate,
          avg_quality_score, neighbourhood_diversity, room_type_diversity, {_TIER} AS host_tier,
          {_SUPERHOST} AS superhost_candidate,
-         TRY_CAST(round(0.3 * CAST(total_reviews AS DECIMAL(20,2)) + 0.4 * CAST(avg_rating AS DECIMAL(20,2))
-                        + 0.3 * CAST(avg_quality_score AS DECIMAL(20,2)), 2) AS DECIMAL(5,2)) AS performance_score,
+         TRY_CAST(round(0.3 * CAST(total_reviews AS DECIMAL(24,10)) + 0.4 * CAST(avg_rating AS DECIMAL(24,10))
+                        + 0.3 * CAST(avg_quality_score AS DECIMAL(24,10)), 2) AS DECIMAL(5,2)) AS performance_score,
          {_NOW} AS last_updated
   FROM host_agg)
 """

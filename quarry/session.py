@@ -81,4 +81,6 @@ def cluster_settings(executors: int, cores_per_executor: int,
         "spark.sql.shuffle.partitions": str(3 * slots),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
+        # Sessions of a very active key shrink before they are shuffled to its task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

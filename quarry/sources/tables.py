@@ -128,7 +128,8 @@ def compact_table(df: DataFrame, dest: str, rows_per_file: int, order_by: Sequen
     statistics for later filters).
     """
     if order_by:
-        laid = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        # The hash lets several tasks share one very common value.
+        laid = df.repartitionByRange(*order_by, F.xxhash64(*df.columns)).sortWithinPartitions(*order_by)
     else:
         laid = df.hint("rebalance")
     laid.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", int(rows_per_file)).save(dest)

@@ -6,6 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quarry.functions.text import extract_duration
+from quarry.operators.basic import latest_per_key
+from quarry.operators.sequence import distributed_ranks
 from quarry.functions.text import clean_money, is_money_text, sentiment_lexicon, sentiment_tiered
 from quarry.plans import medallion as m
 from quarry.plans import titles as t
@@ -43,6 +46,30 @@ def test_quality_score(spark):
     assert got == [Decimal("33.60"), None, None]
 
 
+def test_score_is_rounded_once(spark):
+    df = spark.createDataFrame([(2, 1.545, 21.92)], "n long, rating double, quality double")
+    weights = [Decimal("0.3"), Decimal("0.4"), Decimal("0.3")]
+    got = df.select(m.weighted_score([F.col("n"), F.col("rating"), F.col("quality")], weights)).first()[0]
+    assert got == Decimal("7.79")
+
+
+def test_huge_season_number(spark):
+    got = _one(spark, ["999999999 Seasons", "3 Seasons"], "d string").select(extract_duration("d")).collect()
+    assert [r[0] for r in got] == [None, 30]
+
+
+def test_latest_row_without_order_value(spark):
+    df = spark.createDataFrame([("a", None), ("b", 1), ("b", 2), ("b", None)], "k string, v int")
+    assert sorted(map(tuple, latest_per_key(df, ["k"], F.col("v")).collect())) == [("a", None), ("b", 2)]
+
+
+def test_ranks_of_values_that_change_when_computed_again(spark):
+    df = spark.range(500).select("id", F.rand().alias("v"))
+    rows = distributed_ranks(df, "v").orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 501))
+    assert [r.v for r in rows] == sorted((r.v for r in rows), reverse=True)
+
+
 def test_regions(spark):
     df = spark.createDataFrame([(40.75, -73.95), (40.65, -73.85), (40.7, -73.95), (None, -73.95)],
                                "lat double, lon double")
