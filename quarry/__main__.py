@@ -5,7 +5,8 @@
 
 The job name is looked up as ``<name>_job`` in the plan and streaming
 modules; the result is written as Parquet to ``--out`` (or shown when no
-output is given).
+output is given).  Tables that the job keeps go to ``--warehouse``, where
+reports find them again.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. gold_listings")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result as Parquet here (overwrite)")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--warehouse", help="folder where jobs keep their tables and reports read them")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list:
@@ -56,11 +58,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from quarry.session import WAREHOUSE_SETTING
+
     spark = (SparkSession.builder.appName(f"quarry-{args.job}")
              .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+    if args.warehouse:
+        spark.conf.set(WAREHOUSE_SETTING, args.warehouse)
     result = fn(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(SHOWN_ROWS, truncate=False)
         print(f"{min(SHOWN_ROWS, total := result.count())} of {total} rows shown; --out writes them all")

@@ -13,7 +13,8 @@ many tasks instead of one.
 
 ``merge_history`` folds new snapshots into an existing history: entities with
 no new snapshot keep their versions untouched (anti join), and only the
-touched entities are rebuilt from their versions plus the new snapshots.
+touched entities are rebuilt, from their earlier snapshots where those are given
+and else from their versions, plus the new snapshots.
 """
 
 from __future__ import annotations
@@ -55,16 +56,16 @@ def build_history(snapshots: DataFrame, key: str, attrs: Sequence[str], ts: str)
 
 
 def merge_history(history: DataFrame, snapshots: DataFrame, key: str, attrs: Sequence[str],
-                  ts: str) -> DataFrame:
-    """History of all snapshots: the old versions plus ``snapshots``.
+                  ts: str, earlier: DataFrame | None = None) -> DataFrame:
+    """History of all snapshots: those behind ``history`` plus ``snapshots``.
 
-    Old versions stand for their first snapshot; later identical snapshots
-    would not start a version, so rebuilding from versions and new snapshots
-    gives the same result as rebuilding from every snapshot ever seen, as
-    long as the new snapshots are not older than the versions they follow.
+    A version stands for its first snapshot only.  That is enough while new
+    snapshots are later than all earlier ones.  A late snapshot can split a
+    version, so it needs ``earlier``, the snapshots behind ``history``.
     """
     touched = snapshots.select(key).distinct()
     untouched = history.join(touched, key, "left_anti")
-    affected = history.join(touched, key, "left_semi").select(key, *attrs, F.col("valid_from").alias(ts))
+    seen = history.withColumn(ts, F.col("valid_from")) if earlier is None else earlier
+    affected = seen.join(touched, key, "left_semi").select(key, *attrs, ts)
     rebuilt = build_history(affected.unionByName(snapshots.select(key, *attrs, ts)), key, attrs, ts)
     return untouched.unionByName(rebuilt)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
@@ -24,6 +26,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_aggregate(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Compute the aggregate ``df`` once, then broadcast it if it is small.
+
+    Joined back to the rows it came from, a broadcast aggregate leaves them where
+    they are, so a group with a third of all rows is never shuffled to one task.
+    """
+    return bounded_broadcast(cut_lineage(df), max_rows)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Join condition matching ``cols`` with NULL equal to NULL."""
     cond = None

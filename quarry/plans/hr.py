@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.basic import tenure
 from quarry.functions.labels import bucketize
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import bounded_broadcast, small_aggregate
 from quarry.operators.sequence import distributed_ranks, neighbour_values, ordered_sequence
 from quarry.session import REPORT_DATE, read_table
 
@@ -166,7 +166,7 @@ def above_department_average(employees: DataFrame) -> DataFrame:
     """Rows paid strictly more than their department's mean salary, with that mean."""
     means = (employees.where(F.col("department").isNotNull())
              .groupBy("department").agg(F.avg("salary").alias("avg_dept_salary")))
-    joined = employees.join(means, "department")
+    joined = employees.join(small_aggregate(means), "department")
     return (joined.where(F.col("salary") > F.col("avg_dept_salary"))
             .select(*EMPLOYEE_COLS, "department", "salary", "avg_dept_salary"))
 
@@ -188,7 +188,7 @@ def department_top_earners(employees: DataFrame) -> DataFrame:
     """Rows whose salary equals their department's highest salary; ties all kept."""
     tops = (employees.where(F.col("department").isNotNull())
             .groupBy("department").agg(F.max("salary").alias("top_salary")))
-    joined = employees.join(tops, "department")
+    joined = employees.join(small_aggregate(tops), "department")
     return (joined.where(F.col("salary") == F.col("top_salary"))
             .select(*EMPLOYEE_COLS, "department", "salary"))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ from quarry.functions.text import (
     sentiment_category,
     sentiment_tiered,
 )
-from quarry.session import REPORT_DATE, REPORT_NOW, read_table, work_dir
+from quarry.session import REPORT_DATE, REPORT_NOW, latest_version, read_table, table_path
 from quarry.sources.tables import read_back, replace_table, write_counted
 
 PROCESSING_VERSION = "v1.0"
@@ -562,7 +563,7 @@ def store_counted(df: DataFrame, path: str, table: str) -> int:
 
 
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    path = work_dir(spark, table)
+    path = table_path(spark, table)
     store_counted(df, path, table)
     return df if table.startswith("silver") else read_back(spark, path, df)
 
@@ -643,24 +644,30 @@ def gold_daily_market_job(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, daily, "gold_daily_market")
 
 
+def kept_table(spark: SparkSession, root: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The newest version of the job's table in the warehouse; the job runs if there is none."""
+    path = latest_version(spark, job.__name__.removesuffix("_job"))
+    return spark.read.parquet(path) if path else job(spark, root)
+
+
 def bronze_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return bronze_profile(_bronze(spark, root, "listings"))
 
 
 def gold_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold_reconciliation(gold_listings_job(spark, root))
+    return gold_reconciliation(kept_table(spark, root, gold_listings_job))
 
 
 def top_neighbourhoods_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_neighbourhoods(gold_listings_job(spark, root))
+    return top_neighbourhoods(kept_table(spark, root, gold_listings_job))
 
 
 def host_performance_job(spark: SparkSession, root: str) -> DataFrame:
-    return host_performance(gold_hosts_job(spark, root))
+    return host_performance(kept_table(spark, root, gold_hosts_job))
 
 
 def seasonal_trends_job(spark: SparkSession, root: str) -> DataFrame:
-    return seasonal_trends(gold_daily_market_job(spark, root))
+    return seasonal_trends(kept_table(spark, root, gold_daily_market_job))
 
 
 def borough_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -668,15 +675,15 @@ def borough_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def priciest_segments_job(spark: SparkSession, root: str) -> DataFrame:
-    return priciest_segments(gold_listings_job(spark, root))
+    return priciest_segments(kept_table(spark, root, gold_listings_job))
 
 
 def host_tier_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return host_tier_summary(gold_hosts_job(spark, root))
+    return host_tier_summary(kept_table(spark, root, gold_hosts_job))
 
 
 def recent_review_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return recent_review_trend(gold_daily_reviews_job(spark, root))
+    return recent_review_trend(kept_table(spark, root, gold_daily_reviews_job))
 
 
 def join_key_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -700,24 +707,27 @@ def listing_snapshots(bronze: DataFrame) -> DataFrame:
         "ingestion_timestamp").where(F.col("id").isNotNull())
 
 
-def listing_history(bronze: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def listing_history(bronze: DataFrame, history: DataFrame | None = None,
+                    earlier: DataFrame | None = None) -> DataFrame:
     """Type 2 history of each listing: one row per version with validity bounds.
 
-    With an existing ``history``, new snapshots are merged into it: only the
-    listings that have new snapshots are rebuilt.
+    With an existing ``history``, the new snapshots ``bronze`` are merged into
+    it: only the listings that have new snapshots are rebuilt.  Pass the
+    snapshots seen before as ``earlier`` if new ones may be older than those.
     """
     from quarry.operators.history import build_history, merge_history
 
     snaps = listing_snapshots(bronze)
     if history is None:
         return build_history(snaps, "id", HISTORY_ATTRS, "ingestion_timestamp")
-    return merge_history(history, snaps, "id", HISTORY_ATTRS, "ingestion_timestamp")
+    seen = None if earlier is None else listing_snapshots(earlier)
+    return merge_history(history, snaps, "id", HISTORY_ATTRS, "ingestion_timestamp", seen)
 
 
 def listing_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 version history of every listing across the bronze snapshots, stored as a table."""
     history = listing_history(_bronze(spark, root, "listings"))
-    return replace_table(history, work_dir(spark, "listing_history"))
+    return replace_table(history, table_path(spark, "listing_history"))
 
 
 # ------------------------------------------------------ data-quality audits

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.labels import bucketize_at_least, map_categories
 from quarry.functions.text import char_length, extract_duration, first_item, item_count, list_items
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import bounded_broadcast, small_aggregate
 from quarry.operators.relational import (
     dataset_summary,
     missing_counts,
@@ -729,7 +729,7 @@ def country_stats_attached(enriched: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("country_titles"),
                  F.count_distinct("primary_genre").alias("country_genres"),
                  F.avg("release_year").alias("country_avg_year")))
-    return (enriched.join(stats, "primary_country", "left")
+    return (enriched.join(small_aggregate(stats), "primary_country", "left")
             .select("show_id", "title", "primary_country", "primary_genre", "release_year",
                     "country_titles", "country_genres", "country_avg_year"))
 
@@ -757,7 +757,7 @@ def large_country_titles(titles: DataFrame) -> DataFrame:
     counts = titles.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     mean = counts.select(F.avg("n")).scalar()
     large = counts.where(F.col("n") > mean).select("country")
-    return (titles.join(large, "country", "left_semi")
+    return (titles.join(small_aggregate(large), "country", "left_semi")
             .select("title", "type", "country", "release_year"))
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_DATE = dt.date(2024, 5, 15)
 REPORT_NOW = dt.datetime(2024, 5, 15, 0, 0, 0)
 
+# Session setting that names the folder where jobs keep their tables.
+WAREHOUSE_SETTING = "spark.quarry.warehouse"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
@@ -52,6 +55,37 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/quarry-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_root(spark: SparkSession) -> str | None:
+    """The folder set as ``spark.quarry.warehouse``, or None."""
+    root = spark.conf.get(WAREHOUSE_SETTING, None)
+    return root.rstrip("/") if root else None
+
+
+def new_version() -> str:
+    """A folder name for one version of a table; later versions sort last."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def table_path(spark: SparkSession, table: str) -> str:
+    """Where a job writes ``table``: a new version in the warehouse, if one is set, else a new work folder.
+
+    Readers of the version before are never disturbed, and nothing is deleted.
+    """
+    root = warehouse_root(spark)
+    return f"{root}/{table}/{new_version()}" if root else work_dir(spark, table)
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The newest completely written version of ``table`` in the warehouse, or None."""
+    root = warehouse_root(spark)
+    if not root:
+        return None
+    sc = spark.sparkContext
+    done = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}/*/_SUCCESS")
+    found = done.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((f.getPath().getParent().toString() for f in found), default=None)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the table ``name`` stored under ``root`` (``<root>/<name>.<fmt>``)."""
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
