@@ -214,7 +214,10 @@ def _exact_links(held: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 
 
 def tree_nodes(sketches: DataFrame) -> DataFrame:
-    """The small nodes of all trees with two documents or more, as (node, chunk, doc_id)."""
+    """The last nodes of all trees with two documents or more, as (node, rows, doc_id).
+
+    They have at most ``NODE_ROWS`` rows, but for groups that all rounds couldn't part.
+    """
     rows = sketches.select("doc_id", "tokens").mapInArrow(_branch_batches, "doc_id long, node long")
     found = None
     for turn in range(ROUNDS):
@@ -222,14 +225,7 @@ def tree_nodes(sketches: DataFrame) -> DataFrame:
         sizes = stored(rows.groupBy("node").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), f"nodes_{turn}")
         last = turn == ROUNDS - 1
         ready = sizes if last else sizes.where(F.col("rows") <= NODE_ROWS)
-        # A node that so many tokens couldn't part is one dense group.  It is compared in
-        # chunks, and some of its rows join every chunk to connect them.
-        chunks = F.ceil(F.col("rows") / NODE_ROWS).cast("int")
-        draw = F.pmod(F.xxhash64("doc_id", "node"), F.lit(1 << 30))
-        anchor = (chunks > 1) & (draw < F.lit(ANCHORS * (1 << 30)) / F.col("rows"))
-        members = rows.join(ready, "node").select("node", "doc_id", F.explode(
-            F.when(anchor, F.sequence(F.lit(0), chunks - 1))
-            .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), chunks).cast("int")))).alias("chunk"))
+        members = rows.join(ready, "node").select("node", "rows", "doc_id")
         found = members if found is None else found.unionByName(members)
         large = sizes.where(F.col("rows") > NODE_ROWS)
         if last or large.isEmpty():
@@ -238,6 +234,48 @@ def tree_nodes(sketches: DataFrame) -> DataFrame:
                 .select("doc_id", "tokens", "node").mapInArrow(_branch_batches, "doc_id long, node long"))
 
 
+def sampled_chunks(nodes: DataFrame) -> DataFrame:
+    """(node, chunk, doc_id): large nodes in chunks, with some rows in every chunk to connect them.
+
+    Each node deals its rows anew, so two rows that one node parts meet in others.
+    """
+    chunks = F.ceil(F.col("rows") / NODE_ROWS)
+    anchor = (chunks > 1) & (F.pmod(F.xxhash64("doc_id", "node"), F.lit(1 << 30)) < F.lit(ANCHORS * (1 << 30)) / F.col("rows"))
+    return nodes.select("node", "doc_id", F.explode(
+        F.when(anchor, F.sequence(F.lit(0).cast("long"), chunks - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("node", "doc_id"), chunks)))).alias("chunk"))
+
+
+def crossed_chunks(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, chunk, doc_id) such that any two rows of a node and of different components share a chunk.
+
+    The rows of a large node are dealt into parts, those of its largest
+    component apart from the others, and a chunk holds two parts.  Two parts of
+    the largest component need no chunk, so a group that is mostly linked costs
+    little more than its rows.
+    """
+    small = nodes.where(F.col("rows") <= NODE_ROWS).select("node", "doc_id", F.lit(0).cast("long").alias("chunk"))
+    large = stored(nodes.where(F.col("rows") > NODE_ROWS).join(components, "doc_id"), "large_nodes")
+    if large.isEmpty():
+        return small
+    sizes = large.groupBy("node", "component").agg(F.count(F.lit(1)).alias("size"))
+    mixed = (sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+             .where("main.size < all")
+             .select("node", F.col("main.component").alias("main"),
+                     F.ceil(F.col("main.size") * 2 / NODE_ROWS).alias("main_parts"),
+                     F.ceil((F.col("all") - F.col("main.size")) * 2 / NODE_ROWS).alias("other_parts")))
+    in_main, parts = F.col("component") == F.col("main"), F.col("main_parts") + F.col("other_parts")
+    draw = F.xxhash64("node", "doc_id")
+    part = F.when(in_main, F.col("other_parts") + F.pmod(draw, "main_parts")).otherwise(F.pmod(draw, "other_parts"))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("other_parts")).otherwise(parts) - 1)
+    crossed = (large.join(bounded_broadcast(stored(mixed, "mixed_nodes"), BROADCAST_IDS), "node")
+               .select("node", "doc_id", parts.alias("parts"), part.alias("part"), F.explode(partners).alias("partner"))
+               .where("part <> partner")
+               .select("node", "doc_id", (F.least("part", "partner") * F.col("parts")
+                                          + F.greatest("part", "partner")).alias("chunk")))
+    return small.unionByName(crossed)
+
+
 def least_agreement(percent: int) -> float:
     """What sketches of a pair at the threshold agree in, less three standard deviations."""
     share = percent / 100
@@ -258,13 +296,13 @@ def strongest_pairs(nodes: DataFrame, sketches: DataFrame, percent: int) -> Data
             keep = spanning_links(a, b, held.num_rows)
             yield _link_batch(held.column("doc_id").to_numpy(), a[keep], b[keep])
 
-    rows = nodes.join(sketches.withColumn("component", F.col("doc_id")), "doc_id")
+    rows = sampled_chunks(nodes).join(sketches.withColumn("component", F.col("doc_id")), "doc_id")
     return by_node(rows.select("node", "chunk", "doc_id", "component", "tokens")).mapInArrow(
         compare, "a long, b long").distinct()
 
 
 def remaining_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """True links (a, b) between components, from whole sets compared inside the nodes.
+    """True links (a, b) between components, from whole sets compared inside the nodes, however large.
 
     ``sketches`` has (doc_id, component, tokens).  Only rows with a similar
     sketch in another component get their sets, so the output and the rows
@@ -287,8 +325,9 @@ def remaining_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame, word
         for held in whole_nodes(batches):
             yield from _exact_links(held, percent)
 
-    rows = nodes.join(sketches, "doc_id").select("node", "chunk", "doc_id", "component", "tokens")
-    rows = stored(by_node(rows).mapInArrow(doubtful, "node long, chunk int, doc_id long, component long"), "doubtful_rows")
+    chunks = crossed_chunks(nodes, sketches.select("doc_id", "component"))
+    rows = chunks.join(sketches, "doc_id").select("node", "chunk", "doc_id", "component", "tokens")
+    rows = stored(by_node(rows).mapInArrow(doubtful, "node long, chunk long, doc_id long, component long"), "doubtful_rows")
     sets = texts_of(docs, rows.select("doc_id")).mapInArrow(to_sets, "doc_id long, shingles binary")
     return by_node(rows.join(sets, "doc_id")).mapInArrow(compare, "a long, b long").distinct()
 

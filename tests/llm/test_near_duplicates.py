@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from quarry.llm import near_duplicates as near_duplicates_module
 from quarry.llm.components import connected_components
 from quarry.llm.near_duplicates import near_duplicates, text_shingles
 from texts import documents, prose
@@ -58,6 +59,18 @@ def test_one_large_dense_group(spark):
     assert all(got[i] == i for i in range(1500, 1550))
 
 
+def test_large_group_around_one_text(spark, monkeypatch):
+    """Edits that are alike to one text but not to each other, in nodes that stay large."""
+    monkeypatch.setattr(near_duplicates_module, "ROUNDS", 1)
+    monkeypatch.setattr(near_duplicates_module, "NODE_ROWS", 32)
+    monkeypatch.setattr(near_duplicates_module, "ANCHORS", 1)
+    rng = random.Random(8)
+    base = prose(rng, 300, 10**6)
+    texts = [base] + [edited(rng, base, 5) for _ in range(600)]
+    got = near_duplicates(documents(spark, texts)).collect()
+    assert [r.doc_id for r in got if r.component_id != 0] == []
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
