@@ -7,7 +7,8 @@ node itself chooses the token to branch by, and now and then a second one;
 documents with the same value stay together.  Nodes that have become small are
 compared exhaustively, larger ones branch on.  A pair at the threshold meets in
 one tree with a chance of about 0.6, so ten trees miss fewer than one in a
-thousand.
+thousand.  Each further round parts more pairs, so documents in large nodes
+enter further trees, which keep the miss below one in a thousand at any depth.
 
 Documents with equal sets are merged first, so that a group of copies enters
 the trees once.  Candidates found on sketches are confirmed on the whole texts.
@@ -29,6 +30,7 @@ from quarry.operators.joins import bounded_broadcast
 
 TOKENS = 128
 TREES = 10
+FURTHER_TREES = 5
 LEVELS = 3
 ROUNDS = 5
 NODE_ROWS = 1024
@@ -101,20 +103,23 @@ def branch(tokens: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.nd
     return row, node
 
 
-def _branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (doc_id, tokens) or (doc_id, tokens, node) to (doc_id, node) some levels further down."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tokens, row = _tokens(batch.column(1)), np.arange(batch.num_rows)
-        if batch.num_columns == 3:
-            node = batch.column(2).to_numpy().astype(np.uint64)
-        else:
-            node = np.repeat(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(row))
-            row = np.tile(row, TREES)
-        row, node = branch(tokens, row, node)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row)), pa.array(node.astype(np.int64))], names=["doc_id", "node"])
+def branched(rows: DataFrame, trees: range = range(0)) -> DataFrame:
+    """(doc_id, node) some levels below the nodes of (doc_id, tokens, node), or the roots of ``trees`` for (doc_id, tokens)."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens, row = _tokens(batch.column(1)), np.arange(batch.num_rows)
+            if batch.num_columns == 3:
+                node = batch.column(2).to_numpy().astype(np.uint64)
+            else:
+                node = np.repeat(mix(np.array(trees, dtype=np.uint64) + np.uint64(1)), len(row))
+                row = np.tile(row, len(trees))
+            row, node = branch(tokens, row, node)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(node.astype(np.int64))], names=["doc_id", "node"])
+
+    return rows.mapInArrow(scan, "doc_id long, node long")
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
@@ -218,8 +223,8 @@ def tree_nodes(sketches: DataFrame) -> DataFrame:
 
     They have at most ``NODE_ROWS`` rows, but for groups that all rounds couldn't part.
     """
-    rows = sketches.select("doc_id", "tokens").mapInArrow(_branch_batches, "doc_id long, node long")
-    found = None
+    sketches = sketches.select("doc_id", "tokens")
+    rows, trees, found = branched(sketches, range(TREES)), TREES, None
     for turn in range(ROUNDS):
         rows = stored(rows, f"branches_{turn}")
         sizes = stored(rows.groupBy("node").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), f"nodes_{turn}")
@@ -230,8 +235,12 @@ def tree_nodes(sketches: DataFrame) -> DataFrame:
         large = sizes.where(F.col("rows") > NODE_ROWS)
         if last or large.isEmpty():
             return stored(found, "tree_nodes")
-        rows = (rows.join(large, "node", "left_semi").join(sketches.select("doc_id", "tokens"), "doc_id")
-                .select("doc_id", "tokens", "node").mapInArrow(_branch_batches, "doc_id long, node long"))
+        crowded = rows.join(large, "node", "left_semi")
+        rows = branched(crowded.join(sketches, "doc_id").select("doc_id", "tokens", "node"))
+        if turn < ROUNDS - 2:  # trees begun in the last round would end in the largest nodes
+            again = sketches.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+            rows = rows.unionAll(branched(again, range(trees, trees + FURTHER_TREES)))
+            trees += FURTHER_TREES
 
 
 def sampled_chunks(nodes: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import near_duplicates as near_duplicates_module
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import near_duplicates, text_shingles
+from quarry.llm.near_duplicates import near_duplicates, text_shingles, tree_nodes
 from texts import documents, prose
 
 
@@ -71,6 +73,21 @@ def test_large_group_around_one_text(spark, monkeypatch):
     assert [r.doc_id for r in got if r.component_id != 0] == []
 
 
+def test_pairs_in_a_crowded_family_meet(spark, monkeypatch):
+    """Pairs at the threshold, in nodes that branch in every round because all sketches are similar."""
+    monkeypatch.setattr(near_duplicates_module, "NODE_ROWS", 32)
+    rng = np.random.default_rng(4)
+    rows, shared = [], rng.integers(0, 1 << 16, 128)
+    for pair in range(500):
+        own = np.tile(shared, (2, 1))
+        apart = rng.permutation(128)[:25]
+        own[0, apart[:12]], own[1, apart[12:]] = rng.integers(0, 1 << 16, 12), rng.integers(0, 1 << 16, 13)
+        rows += [(2 * pair + i, bytearray(own[i].astype("<u2").tobytes())) for i in range(2)]
+    nodes = tree_nodes(spark.createDataFrame(rows, "doc_id long, tokens binary"))
+    met = nodes.groupBy("node", F.expr("doc_id div 2 as pair")).agg(F.countDistinct("doc_id").alias("docs")).where("docs = 2")
+    assert met.select("pair").distinct().count() >= 499
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
