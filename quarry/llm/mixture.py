@@ -6,7 +6,8 @@ times as the ratio allows, and the remainder is a sample without replacement.
 That sample orders the documents by random odds divided by inclusion odds
 (``u / (1 - u)`` over ``p / (1 - p)``) and takes the first ones until the
 remainder's words are reached, so its size is fixed by the target instead of
-varying with independent coin flips.
+varying with independent coin flips.  Longer documents of a source have a higher
+inclusion chance; weighted by size, the chances of a source average its ratio.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators.sequence import ordered_sequence
 from quarry.session import cut_lineage
 
+HALF_LEAN = 500  # words at which a document's lean, from 0 to 1, is a half
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,15 +70,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed)).alias("draw"))
     sized = cut_lineage(sized)
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of_source")
+    lean = F.col("size") / (F.col("size") + F.lit(HALF_LEAN))
+    sizes = cut_lineage(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), (F.sum(F.col("size") * lean) / F.nullif(F.sum("size"), F.lit(0))).alias("mean_lean")))
+    targets = (source_targets(sizes.drop("mean_lean"), weights, max_repeats).withColumnRenamed("source", "of_source")
+               .join(sizes.select(F.col("source").alias("lean_source"), "mean_lean"),
+                     F.col("of_source").eqNullSafe(F.col("lean_source"))).drop("lean_source"))
     joined = (sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
               .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                           .otherwise(F.lit(0.0)))
               .withColumn("whole", F.floor(F.col("ratio") + F.lit(1e-12)))
               .withColumn("chance", F.greatest(F.col("ratio") - F.col("whole"), F.lit(0.0))))
     uniform = (F.pmod(F.col("draw"), F.lit(1 << 40)) + F.lit(0.5)) / F.lit(float(1 << 40))
-    odds = (uniform / (1 - uniform)) / (F.col("chance") / (1 - F.col("chance")))
+    # Two leans differ by less than 1, so every chance stays between 0 and 1.
+    own = F.col("chance") + F.least(F.col("chance"), 1 - F.col("chance")) * (lean - F.col("mean_lean"))
+    odds = (uniform / (1 - uniform)) / (own / (1 - own))
     ranked = ordered_sequence(
         joined.withColumn("odds", F.when(F.col("chance") > 0, odds)),
         [F.col("odds").asc_nulls_last(), F.col("draw"), F.col("doc_id")], ["source"],

@@ -46,5 +46,14 @@ def test_mix_meets_targets(spark):
     assert {(r.doc_id, r.taken) for r in mix_sources(docs.repartition(5)).collect()} == {(r.doc_id, r.taken) for r in rows}
 
 
+def test_long_documents_are_drawn_more_often(spark):
+    texts = ["word " * (2000 if i % 2 else 20) for i in range(2000)]
+    rows = mix_sources(documents(spark, texts, ["a", "a", "b", "b"]), weights=(1, 3)).collect()
+    half = [r for r in rows if r.target < r.source_size]
+    long, short = ([r.copies for r in half if r["size"] == n] for n in (2000, 20))
+    assert sum(long) / len(long) > sum(short) / len(short) + 0.2
+    assert abs(sum(r.taken for r in half) - half[0].target) <= 2000
+
+
 def test_no_documents(spark):
     assert mix_sources(documents(spark, ["x"]).limit(0)).count() == 0
