@@ -562,8 +562,8 @@ def store_counted(df: DataFrame, path: str, table: str) -> int:
     return rows
 
 
-def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    path = table_path(spark, table)
+def _stored(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
+    path = table_path(spark, table, root)
     store_counted(df, path, table)
     return df if table.startswith("silver") else read_back(spark, path, df)
 
@@ -595,58 +595,58 @@ def _silver_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, _silver_listings(spark, root), "silver_listings")
+    return _stored(spark, _silver_listings(spark, root), "silver_listings", root)
 
 
 def silver_listings_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, _silver_listings_basic(spark, root), "silver_listings_basic")
+    return _stored(spark, _silver_listings_basic(spark, root), "silver_listings_basic", root)
 
 
 def silver_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, _silver_reviews(spark, root), "silver_reviews")
+    return _stored(spark, _silver_reviews(spark, root), "silver_reviews", root)
 
 
 def silver_reviews_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, silver_reviews_basic(_bronze(spark, root, "reviews")), "silver_reviews_basic")
+    return _stored(spark, silver_reviews_basic(_bronze(spark, root, "reviews")), "silver_reviews_basic", root)
 
 
 def silver_calendar_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, _silver_calendar(spark, root), "silver_calendar")
+    return _stored(spark, _silver_calendar(spark, root), "silver_calendar", root)
 
 
 def gold_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_listings(_silver_listings(spark, root)), "gold_listings")
+    return _stored(spark, gold_listings(_silver_listings(spark, root)), "gold_listings", root)
 
 
 def gold_listings_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_listings_basic(_silver_listings_basic(spark, root)), "gold_listings_basic")
+    return _stored(spark, gold_listings_basic(_silver_listings_basic(spark, root)), "gold_listings_basic", root)
 
 
 def gold_hosts_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_hosts(_silver_listings(spark, root)), "gold_hosts")
+    return _stored(spark, gold_hosts(_silver_listings(spark, root)), "gold_hosts", root)
 
 
 def gold_host_tenure_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_host_tenure(_silver_listings_basic(spark, root)), "gold_host_tenure")
+    return _stored(spark, gold_host_tenure(_silver_listings_basic(spark, root)), "gold_host_tenure", root)
 
 
 def gold_daily_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, gold_daily_reviews(_silver_reviews(spark, root)), "gold_daily_reviews")
+    return _stored(spark, gold_daily_reviews(_silver_reviews(spark, root)), "gold_daily_reviews", root)
 
 
 def gold_market_insights_job(spark: SparkSession, root: str) -> DataFrame:
     insights = gold_market_insights(_silver_listings(spark, root), _silver_reviews(spark, root))
-    return _stored(spark, insights, "gold_market_insights")
+    return _stored(spark, insights, "gold_market_insights", root)
 
 
 def gold_daily_market_job(spark: SparkSession, root: str) -> DataFrame:
     daily = gold_daily_market(_silver_calendar(spark, root), _silver_reviews(spark, root))
-    return _stored(spark, daily, "gold_daily_market")
+    return _stored(spark, daily, "gold_daily_market", root)
 
 
 def kept_table(spark: SparkSession, root: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    """The newest version of the job's table in the warehouse; the job runs if there is none."""
-    path = latest_version(spark, job.__name__.removesuffix("_job"))
+    """The newest version of the job's table built from ``root`` in the warehouse; the job runs if there is none."""
+    path = latest_version(spark, job.__name__.removesuffix("_job"), root)
     return spark.read.parquet(path) if path else job(spark, root)
 
 
@@ -727,7 +727,7 @@ def listing_history(bronze: DataFrame, history: DataFrame | None = None,
 def listing_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 version history of every listing across the bronze snapshots, stored as a table."""
     history = listing_history(_bronze(spark, root, "listings"))
-    return replace_table(history, table_path(spark, "listing_history"))
+    return replace_table(history, table_path(spark, "listing_history", root))
 
 
 # ------------------------------------------------------ data-quality audits

@@ -10,6 +10,7 @@ registered as the checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -61,27 +62,37 @@ def warehouse_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def new_version() -> str:
-    """A folder name for one version of a table; later versions sort last."""
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def source_mark(spark: SparkSession, source: str) -> str:
+    """A short name for the input folder ``source``, the same for every spelling of its path."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(source)
+    full = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return hashlib.sha256(full.encode()).hexdigest()[:16]
+
+
+def new_version(spark: SparkSession, source: str) -> str:
+    """A folder name for one version of a table built from ``source``; later versions sort last."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{source_mark(spark, source)}"
 
 
-def table_path(spark: SparkSession, table: str) -> str:
+def table_path(spark: SparkSession, table: str, source: str) -> str:
     """Where a job writes ``table``: a new version in the warehouse, if one is set, else a new work folder.
 
     Readers of the version before are never disturbed, and nothing is deleted.
     """
     root = warehouse_root(spark)
-    return f"{root}/{table}/{new_version()}" if root else work_dir(spark, table)
+    return f"{root}/{table}/{new_version(spark, source)}" if root else work_dir(spark, table)
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest completely written version of ``table`` in the warehouse, or None."""
+def latest_version(spark: SparkSession, table: str, source: str | None = None) -> str | None:
+    """The newest completely written version of ``table`` in the warehouse, or None; with ``source``, of those built from it."""
     root = warehouse_root(spark)
     if not root:
         return None
+    mark = f"-{source_mark(spark, source)}" if source else ""
     sc = spark.sparkContext
-    done = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}/*/_SUCCESS")
+    done = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}/*{mark}/_SUCCESS")
     found = done.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(done) or []
     return max((f.getPath().getParent().toString() for f in found), default=None)
 

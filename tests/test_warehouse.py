@@ -8,7 +8,7 @@ import pytest
 from quarry.__main__ import main
 from quarry.operators.history import build_history, merge_history
 from quarry.plans import hr, medallion as m, pipeline, titles
-from quarry.session import WAREHOUSE_SETTING, latest_version, read_table
+from quarry.session import WAREHOUSE_SETTING, latest_version, read_table, table_path
 
 
 @pytest.fixture
@@ -33,6 +33,19 @@ def test_reports_read_the_newest_version(spark, sf_dir, warehouse):
     assert sorted(map(str, report.collect())) == sorted(map(str, m.host_tier_summary(second).collect()))
 
 
+def test_tables_of_another_input_are_not_reused(spark, warehouse, tmp_path_factory):
+    inputs = [str(tmp_path_factory.mktemp("input")) for _ in range(2)]
+
+    def folder_job(session, root):
+        path = table_path(session, "folder", root)
+        session.createDataFrame([(root,)], "root string").write.parquet(path)
+        return session.read.parquet(path)
+
+    for root in [*inputs, inputs[0] + "/"]:
+        assert m.kept_table(spark, root, folder_job).first().root == root.rstrip("/")
+    assert len(os.listdir(warehouse / "folder")) == 2
+
+
 def test_unfinished_versions_are_not_read(spark, warehouse):
     (warehouse / "gold_hosts" / "99990101T000000").mkdir(parents=True)
     assert latest_version(spark, "gold_hosts") is None
