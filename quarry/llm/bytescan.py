@@ -83,15 +83,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each substring ``data[start:end]``; equal bytes give equal hashes."""
-    size = max(SLICE_BYTES, 1 << int(len(data)).bit_length())
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:end]``; equal runs of 64-bit values give equal hashes."""
+    size = max(SLICE_BYTES, 1 << int(len(values)).bit_length())
     up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, size - 1)])
 
 
+def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each substring ``data[start:end]``; equal bytes give equal hashes."""
+    return run_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 def ngram_hashes(words: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``n`` consecutive words of a text.
 
