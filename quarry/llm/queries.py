@@ -12,6 +12,7 @@ from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.pivot_search import quantise, top_products
 from quarry.llm.repeated_passages import cut_repeated_passages
+from quarry.llm.repeated_windows import cut_repeated_windows
 from quarry.llm.sharding import shuffle_into_shards
 from quarry.llm.toxicity import add_toxicity, train_toxicity
 from quarry.llm.warc import mark_revisits, read_archives, write_archives
@@ -91,3 +92,9 @@ def cut_passages(spark: SparkSession, root: str) -> DataFrame:
     """What all documents lose when every 50-byte string stays only in the first document that has it."""
     return cut_repeated_passages(read_table(spark, root, "documents"), length=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_windows(spark: SparkSession, root: str) -> DataFrame:
+    """What all documents lose when no 35 words in a row may stand at two places."""
+    return cut_repeated_windows(read_table(spark, root, "documents"), length=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
