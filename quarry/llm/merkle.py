@@ -22,9 +22,9 @@ from quarry.llm.tables import stored
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.sequence import ordered_sequence
 
-SPAN = 5
+SPAN = 10
 WIDTH = 1 << SPAN
-BROADCAST_NODES = 200_000  # node rows of at most SPAN digests
+BROADCAST_NODES = 100_000  # node rows of at most SPAN digests
 
 # All levels of a node's subtree, from its children up.  The only node of a group stops at one digest.
 SUBTREE = f"""aggregate(sequence(1, {SPAN}), array(children.digest), (built, level) -> concat(built, array(
@@ -32,11 +32,12 @@ SUBTREE = f"""aggregate(sequence(1, {SPAN}), array(children.digest), (built, lev
        transform(sequence(0, cast((size(built[level - 1]) - 1) div 2 as int)),
                  i -> sha2(concat(built[level - 1][2 * i], coalesce(get(built[level - 1], 2 * i + 1), '')), 256))))))"""
 # A child's siblings on the way up; the digest is NULL where a node has none.
-PATH = f"""transform(
+LINKED = f"""transform(children, child -> struct(child as node, transform(
     filter(sequence(0, {SPAN - 1}), level -> not (rest <= {WIDTH} and size(subtree[level]) = 1)),
-    level -> struct(get(subtree[level], shiftright(slot, level) ^ 1) as digest, shiftright(slot, level) % 2 = 1 as left))"""
-FOLD = """aggregate({path}, {start}, (hash, sibling) -> sha2(
-    if(sibling.left, concat(sibling.digest, hash), concat(hash, coalesce(sibling.digest, ''))), 256))"""
+    level -> struct(get(subtree[level], cast(shiftright(child.place % {WIDTH}, level) as int) ^ 1) as digest,
+                    shiftright(child.place, level) % 2 = 1 as left)) as path))"""
+FOLD = """unhex(aggregate({path}, lower(hex({start})), (hash, sibling) -> sha2(
+    if(sibling.left, concat(sibling.digest, hash), concat(hash, coalesce(sibling.digest, ''))), 256)))"""
 SIBLINGS = "unhex(array_join(transform({path}, sibling -> sibling.digest), ''))"
 
 CLIMB = f"""
@@ -94,10 +95,9 @@ def linked_children(parents: DataFrame, extra: list[str], group_root: bool) -> D
     The parent that is a group's root stands in the tree of all groups.
     """
     tree, parent = (F.lit(0).cast("long"), F.col("tree")) if group_root else (F.col("tree"), F.col("parent"))
-    children = parents.select("*", F.explode("children").alias("child")).select(
-        "tree", "child.place", "child.digest", *[f"child.{c}" for c in extra], "rest", "subtree",
-        tree.alias("parent_tree"), parent.alias("parent_place"), (F.col("child.place") % WIDTH).cast("int").alias("slot"))
-    return children.withColumn("path", F.expr(PATH)).drop("rest", "subtree", "slot")
+    children = parents.select("tree", tree.alias("parent_tree"), parent.alias("parent_place"), F.explode(F.expr(LINKED)).alias("child"))
+    return children.select("tree", "child.node.place", "child.node.digest", *[f"child.node.{c}" for c in extra],
+                           "parent_tree", "parent_place", "child.path")
 
 
 def climb(start: DataFrame, nodes: DataFrame, top: int) -> DataFrame:
@@ -123,7 +123,7 @@ def prove_rows(rows: DataFrame, key: str, group: str, columns: list[str], found:
     later = {**{c: c for c in columns}, **(found or {})}
     leaves = stored(rows.select(
         F.col(key).alias("number"), F.col(group).alias("of_group"), leaf_hash([F.col(c) for c in columns]).alias("digest"),
-        leaf_hash([F.col(later[c]) for c in columns]).alias("found")), "leaves")
+        F.unhex(leaf_hash([F.col(later[c]) for c in columns])).alias("found")), "leaves")
     sizes = leaves.groupBy("of_group").agg(F.count(F.lit(1)).alias("rest"))
     groups = stored(ordered_sequence(sizes, [F.col("of_group").asc_nulls_first()], position_col="tree"), "groups").select(
         F.col("of_group").alias("name"), (F.col("tree") - 1).alias("tree"), "rest")
@@ -149,7 +149,7 @@ def prove_rows(rows: DataFrame, key: str, group: str, columns: list[str], found:
     root = nodes.first()
 
     found_leaves = links[0].select(
-        "number", F.col("tree").alias("of_tree"), F.col("digest").alias("leaf"), F.expr(SIBLINGS.format(path="path")).alias("siblings"),
+        "number", F.col("tree").alias("of_tree"), F.unhex("digest").alias("leaf"), F.expr(SIBLINGS.format(path="path")).alias("siblings"),
         F.expr(FOLD.format(path="path", start="found")).alias("folded"), F.lit(1).alias("depth"),
         F.col("parent_tree").alias("tree"), F.col("parent_place").alias("place"))
     # Near the leaves there are many node rows with few rows below each: a shuffle join.  The node rows
@@ -161,7 +161,8 @@ def prove_rows(rows: DataFrame, key: str, group: str, columns: list[str], found:
         if first < last:
             part = stored(reduce(DataFrame.unionByName, links[first:last]), "nodes")
             climbed = climb(climbed, hint(part), last)
+    text = lambda c: F.lower(F.hex(c))
     return climbed.join(bounded_broadcast(stored(subroots, "subroots")), "of_tree").select(
-        F.col("number").alias(key), "leaf", "subroot", F.lit(root.digest if root else None).alias("root"),
-        F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), F.col("folded").alias("folded_root"),
-        (F.col("folded") == F.lit(root.digest if root else None)).alias("verified"))
+        F.col("number").alias(key), text("leaf").alias("leaf"), "subroot", F.lit(root.digest if root else None).alias("root"),
+        F.sha2(text("siblings"), 256).alias("proof_sha256"), text("folded").alias("folded_root"),
+        (text("folded") == F.lit(root.digest if root else None)).alias("verified"))

@@ -70,7 +70,7 @@ def test_matches_a_tree_built_by_hand(spark, sizes):
 def test_many_nodes_climb_by_shuffle_joins(spark, monkeypatch):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("string").alias("lang"))
     few = sorted(map(tuple, prove_rows(rows, "doc_id", "lang", ["doc_id"]).collect()))
-    monkeypatch.setattr("quarry.llm.merkle.BROADCAST_NODES", 10)
+    monkeypatch.setattr("quarry.llm.merkle.BROADCAST_NODES", 3)
     assert sorted(map(tuple, prove_rows(rows, "doc_id", "lang", ["doc_id"]).collect())) == few
     assert all(r[-1] for r in few)
 
