@@ -21,19 +21,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bytescan import mix, run_hashes, substring_hashes, text_slices, word_bounds
 from quarry.llm.phrases import rolling_hashes, sliding_min
 from quarry.llm.tables import stored
-from quarry.operators.joins import bounded_broadcast
 
 FIRST_PART = 10
-BROADCAST_ROWS = 1_000_000  # rows of three hashes and a flag
 BROADCAST_BYTES = 64 << 20
 PLACE = np.uint64((1 << 24) - 1)
-STRETCH = "doc_id long, text_key long, windows long, part long, whole long"
+STRETCH = "doc_id long, text_key long, windows long, part long, whole long, uses long"
 
 
 def part_lengths(length: int) -> list[int]:
@@ -73,6 +71,23 @@ def stretches(words: np.ndarray, firsts: np.ndarray, alive: np.ndarray, part: in
     return first, last, mix(least[first] & ~PLACE), run_hashes(words, first, last + length - 1)
 
 
+def merge_equal(least: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each stretch, and for how many it stands (2 for more).
+
+    Of equal stretches the first one stands for all.  The others are settled, so
+    they get parts of their own, and no group outgrows the number of scans.
+    """
+    order = np.lexsort((whole, least))
+    again = np.zeros(len(order), dtype=bool)
+    again[1:] = (least[order[1:]] == least[order[:-1]]) & (whole[order[1:]] == whole[order[:-1]])
+    uses = np.ones(len(order), dtype=np.int64)
+    uses[order[again]] = 2
+    uses[order[:-1][again[1:]]] = 2
+    least = least.copy()
+    least[order[again]] = mix(whole[order[again]] + np.flatnonzero(again).astype(np.uint64))
+    return least, uses
+
+
 def scan_level(docs: DataFrame, part: int, length: int) -> DataFrame:
     """One row per stretch of the windows in ``open`` (all windows, if there is no such column)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +100,13 @@ def scan_level(docs: DataFrame, part: int, length: int) -> DataFrame:
                 if batch.num_columns == 4:
                     alive = marked([r.values.to_numpy() for r in batch.column(3)[row:row + len(offsets) - 1]], firsts)
                 first, last, least, whole = stretches(words, firsts, alive, part, length)
+                least, uses = merge_equal(least, whole)
                 text = np.searchsorted(firsts, first, side="right") - 1
-                columns = (keys[row + text], (first - firsts[text]) << 32 | (last - first), least.astype(np.int64), whole.astype(np.int64))
+                windows = (first - firsts[text]) << 32 | (last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row + text)), *map(pa.array, columns)], names=["doc_id", "text_key", "windows", "part", "whole"])
+                    [ids.take(pa.array(row + text)), pa.array(keys[row + text]), pa.array(windows),
+                     pa.array(least.astype(np.int64)), pa.array(whole.astype(np.int64)), pa.array(uses)],
+                    names=["doc_id", "text_key", "windows", "part", "whole", "uses"])
 
     return docs.mapInArrow(scan, STRETCH)
 
@@ -100,15 +118,13 @@ def judge_stretches(found: DataFrame) -> DataFrame:
     to look at it.  Of equal repeated stretches one stays open, as long as other
     stretches with the same part may share some of its windows.
     """
+    same_part, same_words = Window.partitionBy("part"), Window.partitionBy("part", "whole")
     place = F.xxhash64("doc_id", "text_key", "windows")
-    counts = stored(found.groupBy("part", "whole").agg(F.count(F.lit(1)).alias("uses"), F.min(place).alias("witness")), "stretch_counts")
-    parts = stored(counts.groupBy("part").agg(F.sum("uses").alias("uses"), (F.count(F.lit(1)) > 1).alias("mixed"))
-                   .where("uses > 1").select("part", "mixed"), "repeated_parts")
-    known = stored(counts.join(bounded_broadcast(parts, BROADCAST_ROWS), "part").select(
-        "part", "whole", (F.col("uses") > 1).alias("repeated"), F.when(F.col("mixed"), F.col("witness")).alias("witness")), "known_stretches")
-    return found.join(bounded_broadcast(known, BROADCAST_ROWS), ["part", "whole"]).select(
-        "doc_id", "text_key", "windows", "repeated",
-        (~F.col("repeated") | F.coalesce(F.col("witness") == place, F.lit(False))).alias("open"))
+    return (found.withColumns({"parts": F.sum("uses").over(same_part),
+                               "mixed": F.min("whole").over(same_part) != F.max("whole").over(same_part)})
+            .where("parts > 1")
+            .withColumns({"repeated": F.sum("uses").over(same_words) > 1, "example": F.min(place).over(same_words) == place})
+            .select("doc_id", "text_key", "windows", "repeated", (~F.col("repeated") | (F.col("mixed") & F.col("example"))).alias("open")))
 
 
 def per_text(judged: DataFrame, name: str) -> DataFrame:
@@ -123,7 +139,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """(of_doc, of_text, repeated): packed ranges of windows that occur twice, per text of (doc_id, text_key, text)."""
     rows, settled = docs, []
     for part in part_lengths(length):
-        judged = stored(judge_stretches(stored(scan_level(rows, part, length), "stretches")), "judged_stretches")
+        judged = stored(judge_stretches(scan_level(rows, part, length)), "judged_stretches")
         settled.append(judged.where("repeated"))
         if part == length or judged.where("not repeated").isEmpty():
             break
@@ -147,7 +163,7 @@ def cut_repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
     what they share.  NULL texts have no words, and texts shorter than
     ``length`` words lose none.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    docs = docs.select("doc_id", F.xxhash64("text").bitwiseAND(0xFFFFFFFF).alias("text_key"), "text")
     found = repeated_windows(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
