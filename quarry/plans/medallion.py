@@ -35,7 +35,7 @@ from quarry.functions.text import (
     sentiment_category,
     sentiment_tiered,
 )
-from quarry.session import REPORT_DATE, REPORT_NOW, latest_version, read_table, table_path
+from quarry.session import REPORT_DATE, REPORT_NOW, newest_folders, read_table, table_path
 from quarry.sources.tables import read_back, replace_table, write_counted
 
 PROCESSING_VERSION = "v1.0"
@@ -646,8 +646,8 @@ def gold_daily_market_job(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_table(spark: SparkSession, root: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
     """The newest version of the job's table built from ``root`` in the warehouse; the job runs if there is none."""
-    path = latest_version(spark, job.__name__.removesuffix("_job"), root)
-    return spark.read.parquet(path) if path else job(spark, root)
+    folders = newest_folders(spark, job.__name__.removesuffix("_job"), root)
+    return spark.read.parquet(*folders) if folders else job(spark, root)
 
 
 def bronze_profile_job(spark: SparkSession, root: str) -> DataFrame:

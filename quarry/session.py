@@ -85,16 +85,44 @@ def table_path(spark: SparkSession, table: str, source: str) -> str:
     return f"{root}/{table}/{new_version(spark, source)}" if root else work_dir(spark, table)
 
 
+def written_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written table folders that match the glob ``pattern``, in order of their names."""
+    sc = spark.sparkContext
+    done = sc._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def latest_version(spark: SparkSession, table: str, source: str | None = None) -> str | None:
     """The newest completely written version of ``table`` in the warehouse, or None; with ``source``, of those built from it."""
     root = warehouse_root(spark)
     if not root:
         return None
     mark = f"-{source_mark(spark, source)}" if source else ""
-    sc = spark.sparkContext
-    done = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}/*{mark}/_SUCCESS")
-    found = done.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(done) or []
-    return max((f.getPath().getParent().toString() for f in found), default=None)
+    return max(written_folders(spark, f"{root}/{table}/*{mark}"), default=None)
+
+
+def refreshed_folders(spark: SparkSession, root: str, table: str, source: str) -> list[str]:
+    """The folders that hold ``table`` after the finished refreshes of ``source`` under ``root``.
+
+    Every refresh adds to the silver tables and to the list of deliveries, and replaces the others.
+    """
+    versions = f"{root}/refreshes/*-{source_mark(spark, source)}"
+    done = {folder.rsplit("/", 1)[0] for folder in written_folders(spark, f"{versions}/report")}
+    parts = [folder for folder in written_folders(spark, f"{versions}/{table}") if folder.rsplit("/", 1)[0] in done]
+    return parts if table.startswith(("silver", "deliveries")) else parts[-1:]
+
+
+def newest_folders(spark: SparkSession, table: str, source: str) -> list[str]:
+    """Where the warehouse holds ``table`` as built from ``source``: its newest version, or the last refresh if that is newer."""
+    root = warehouse_root(spark)
+    if not root:
+        return []
+    version, refreshed = latest_version(spark, table, source), refreshed_folders(spark, root, table, source)
+    started = lambda folder, depth: folder.split("/")[-depth]
+    if refreshed and (not version or started(refreshed[-1], 2) > started(version, 1)):
+        return refreshed
+    return [version] if version else []
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
