@@ -21,7 +21,6 @@ from quarry.sources.tables import cluster_table, compact_table, write_csv, write
 CLUSTER_COLUMNS = ("price", "number_of_reviews", "latitude", "longitude")
 CLUSTER_OUTPUT = ["id", "host_id", "neighbourhood_group", "neighbourhood", "room_type", "price",
                   "number_of_reviews", "latitude", "longitude", "availability_365"]
-COMPACT_OUTPUT = ["listing_id", "review_id", "review_date", "reviewer_id", "comments", "sentiment_score"]
 EXPORT_COLUMNS = ["host_id", "host_name", "total_listings", "total_reviews", "total_revenue_estimate",
                   "host_tier"]
 
@@ -39,7 +38,7 @@ def cluster_listings_job(spark: SparkSession, root: str) -> DataFrame:
 def compact_reviews(silver: DataFrame, dest: str, rows_per_file: int = 100_000) -> DataFrame:
     """Silver reviews rewritten at ``dest`` in files of at most ``rows_per_file`` rows,
     each file covering a narrow range of review dates."""
-    return compact_table(silver.select(*COMPACT_OUTPUT), dest, rows_per_file, order_by=["review_date"])
+    return compact_table(silver, dest, rows_per_file, order_by=["review_date"])
 
 
 def compact_reviews_job(spark: SparkSession, root: str) -> DataFrame:

@@ -125,14 +125,18 @@ LISTING_BASE_COLS = ["id", "name", "host_id", "host_name", "neighbourhood_group"
 
 # ------------------------------------------------------------------ silver
 
+def typed_listings(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that the silver listings keep, with their columns typed."""
+    return bronze.where(F.col("id").isNotNull() & is_money_text("price")).withColumns(_typed_listing_columns())
+
+
 def silver_listings(bronze: DataFrame, now: dt.datetime | None = REPORT_NOW) -> DataFrame:
     """Typed listings with price band, experience level, quality score and cluster.
 
     Keeps rows with an id and a price made only of ``$``, ``,``, digits and
     dots; such a price that is still not a number (``1.2.3``) stays as NULL.
     """
-    kept = bronze.where(F.col("id").isNotNull() & is_money_text("price"))
-    typed = kept.withColumns(_typed_listing_columns())
+    typed = typed_listings(bronze)
     ts = as_timestamp(now)
     return typed.select(
         *LISTING_BASE_COLS,
