@@ -35,6 +35,7 @@ LEVELS = 3
 ROUNDS = 5
 NODE_ROWS = 1024
 ANCHORS = 32
+FIRST_NODES = 8  # one node in so many links its documents first
 BROADCAST_IDS = 1_000_000
 
 _RNG = np.random.default_rng(97)
@@ -296,7 +297,10 @@ def by_node(rows: DataFrame) -> DataFrame:
 
 
 def strongest_pairs(nodes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b): in each node, a forest of the most similar sketches."""
+    """Distinct pairs (a, b): in each node, a forest of the most similar sketches of different components.
+
+    ``sketches`` has (doc_id, component, tokens).
+    """
     least = least_agreement(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,7 +309,7 @@ def strongest_pairs(nodes: DataFrame, sketches: DataFrame, percent: int) -> Data
             keep = spanning_links(a, b, held.num_rows)
             yield _link_batch(held.column("doc_id").to_numpy(), a[keep], b[keep])
 
-    rows = sampled_chunks(nodes).join(sketches.withColumn("component", F.col("doc_id")), "doc_id")
+    rows = sampled_chunks(nodes).join(sketches, "doc_id")
     return by_node(rows.select("node", "chunk", "doc_id", "component", "tokens")).mapInArrow(
         compare, "a long, b long").distinct()
 
@@ -389,13 +393,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Copies have equal sketches, so grouping by them too costs nothing.
     classes = stored(filled.groupBy("key_a", "key_b", "tokens").agg(F.min("doc_id").alias("doc_id")), "set_classes")
     nodes = tree_nodes(classes)
-    # The strongest candidates join most of each group.  What their confirmed links leave apart is
-    # compared once more, exactly and in full.
-    pairs = stored(strongest_pairs(nodes, classes.select("doc_id", "tokens"), percent), "strongest_pairs")
-    links = stored(confirm_pairs(pairs, docs, words, percent), "strongest_links")
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    apart = classes.join(groups, "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"), "tokens")
+    # The strongest candidates join most of each group.  A few nodes come first: they link a large group
+    # once, and not again in every tree.  What all these links leave apart is compared once more, exactly.
+    apart, links = classes.select("doc_id", F.col("doc_id").alias("component"), "tokens"), None
+    for turn, part in enumerate((nodes.where(F.pmod("node", F.lit(FIRST_NODES)) == 0), nodes)):
+        pairs = stored(strongest_pairs(part, apart, percent), f"strongest_pairs_{turn}")
+        found = stored(confirm_pairs(pairs, docs, words, percent), f"strongest_links_{turn}")
+        links = found if links is None else links.unionAll(found)
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        apart = classes.join(groups, "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("component"), "tokens")
     links = links.unionAll(stored(remaining_links(nodes, apart, docs, words, percent), "remaining_links"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     named = classes.join(groups, "doc_id", "left").select(
