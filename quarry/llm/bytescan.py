@@ -9,6 +9,7 @@ costs the same.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,14 @@ _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would keep what its largest batch took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``max_bytes``.
 
@@ -47,6 +56,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         last = min(max(last, first + 1), len(column))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from quarry.llm.bytescan import release_memory
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 TIERS = (256, 512, 1024)
@@ -151,6 +153,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], vocabulary: str, tiers: t
             packer.add((doc_id, ids), len(ids))
             if len(packer.full) >= 256:
                 yield from rows(last=False)
+        release_memory()
     packer.finish()
     yield from rows(last=True)
 

@@ -127,7 +127,7 @@ def fit_model(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityMo
             if ok and len(d.words):
                 x, mask, _ = windows(word_inputs(d, other), d.firsts)
                 worst = int(x.max(axis=1).sum(axis=0).argmax()) if x.shape[2] else 0
-                shown += [(x[:, :, w], mask[:, w], label) for w in ([worst] if label else [worst, 0])]
+                shown += [(x[:, :, w].copy(), mask[:, w].copy(), label) for w in ([worst] if label else [worst, 0])]
     x, mask, y = (np.stack(part, axis=-1) for part in zip(*shown, strict=True))
     network.fit(x, mask, y.astype(np.float32))
     return ToxicityModel(tables, network)
