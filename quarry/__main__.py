@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from quarry.plans.pipeline import QualityGateError, stop_if_failed
     from quarry.session import WAREHOUSE_SETTING
 
     spark = (SparkSession.builder.appName(f"quarry-{args.job}")
@@ -71,9 +72,12 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result.show(SHOWN_ROWS, truncate=False)
         print(f"{min(SHOWN_ROWS, total := result.count())} of {total} rows shown; --out writes them all")
-    if args.job == "quality_gate" and not result.where("not passed").isEmpty():
-        print("the quality gate failed", file=sys.stderr)
-        return 1
+    if args.job == "quality_gate":  # the rows are stored by now
+        try:
+            stop_if_failed(result)
+        except QualityGateError as error:
+            print(error, file=sys.stderr)
+            return 1
     return 0
 
 

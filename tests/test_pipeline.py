@@ -96,7 +96,7 @@ def test_cluster_and_compact_keep_rows(spark, sf_dir):
     reviews = m.silver_reviews(read_table(spark, sf_dir, "reviews"))
     cdest = tempfile.mkdtemp(prefix="co-") + "/t"
     compacted = layout.compact_reviews(reviews, cdest, rows_per_file=5000)
-    assert sorted(rows_of(compacted), key=str) == sorted(rows_of(reviews.select(*layout.COMPACT_OUTPUT)), key=str)
+    assert sorted(rows_of(compacted), key=str) == sorted(rows_of(reviews), key=str)
     files = [n for n in os.listdir(cdest) if n.endswith(".parquet")]
     n = reviews.count()
     bound = -(-n // 5000)
