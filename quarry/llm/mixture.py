@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import small_aggregate
 from quarry.operators.sequence import ordered_sequence
 from quarry.session import cut_lineage
 
@@ -76,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     targets = (source_targets(sizes.drop("mean_lean"), weights, max_repeats).withColumnRenamed("source", "of_source")
                .join(sizes.select(F.col("source").alias("lean_source"), "mean_lean"),
                      F.col("of_source").eqNullSafe(F.col("lean_source"))).drop("lean_source"))
-    joined = (sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+    joined = (sized.join(small_aggregate(targets), F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
               .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                           .otherwise(F.lit(0.0)))
               .withColumn("whole", F.floor(F.col("ratio") + F.lit(1e-12)))

@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
