@@ -36,7 +36,7 @@ from quarry.functions.text import (
     sentiment_tiered,
 )
 from quarry.session import REPORT_DATE, REPORT_NOW, newest_folders, read_table, table_path
-from quarry.sources.tables import read_back, replace_table, write_counted
+from quarry.sources.tables import read_back, read_stored, replace_table, write_counted
 
 PROCESSING_VERSION = "v1.0"
 
@@ -569,7 +569,7 @@ def store_counted(df: DataFrame, path: str, table: str) -> int:
 def _stored(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
     path = table_path(spark, table, root)
     store_counted(df, path, table)
-    return df if table.startswith("silver") else read_back(spark, path, df)
+    return df if table.startswith("silver") else read_back(spark, path, df, partition_by=TABLE_PARTITIONS.get(table, ()))
 
 
 def exact_mean(col: str) -> Column:
@@ -651,7 +651,7 @@ def gold_daily_market_job(spark: SparkSession, root: str) -> DataFrame:
 def kept_table(spark: SparkSession, root: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
     """The newest version of the job's table built from ``root`` in the warehouse; the job runs if there is none."""
     folders = newest_folders(spark, job.__name__.removesuffix("_job"), root)
-    return spark.read.parquet(*folders) if folders else job(spark, root)
+    return read_stored(spark, folders) if folders else job(spark, root)
 
 
 def bronze_profile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+EXACT = "_exact"
 
-def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Read a written table with the schema and column order of ``like``."""
-    stored = spark.read.format(fmt).schema(like.schema).load(path)
-    return stored.select(*like.columns)
+
+def text_partitions(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [c for c in partition_by if df.schema[c].dataType.typeName() == "string"]
+
+
+def with_exact(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with a copy of each text column that names folders, as a folder can't tell an empty text from NULL."""
+    return df.withColumns({c + EXACT: F.col(c) for c in text_partitions(df, partition_by)})
+
+
+def restored(stored: DataFrame) -> DataFrame:
+    """Stored rows with the copies made by ``with_exact`` in place of the folder names."""
+    exact = {c.removesuffix(EXACT): F.col(c) for c in stored.columns if c.endswith(EXACT)}
+    return stored.withColumns(exact).drop(*[c + EXACT for c in exact])
+
+
+def read_stored(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The rows of the table parts in ``folders``; partition columns come last."""
+    return restored(spark.read.parquet(*folders))
+
+
+def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Read a written table with the schema and column order of ``like``; ``partition_by`` as when it was written."""
+    stored = spark.read.format(fmt).schema(with_exact(like, partition_by).schema).load(path)
+    return restored(stored).select(*like.columns)
 
 
 def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
@@ -29,7 +51,7 @@ def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     written, counted during the write itself (an ``Observation``), not by a
     second pass over the data."""
     obs = Observation("rows_written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = with_exact(df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by)
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").format(fmt)
@@ -50,7 +72,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     value is written by few tasks instead of every task writing a small file
     for every value.
     """
-    out = df
+    out = with_exact(df, partition_by)
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").format(fmt)
@@ -59,7 +81,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.save(path)
-    return read_back(df.sparkSession, path, df, fmt) if reread else df
+    return read_back(df.sparkSession, path, df, fmt, partition_by) if reread else df
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -174,11 +196,11 @@ def cluster_table(df: DataFrame, cols: Sequence[str], dest: str, partition_by: S
     """
     if set(cols) & set(partition_by):
         raise ValueError("clustering columns must not include partition columns")
-    keyed, z = z_order_value(df, cols)
+    keyed, z = z_order_value(with_exact(df, partition_by), cols)
     keys = [*partition_by, z]
     laid = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(z)
     writer = laid.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(dest)
-    return read_back(df.sparkSession, dest, df, fmt)
+    return read_back(df.sparkSession, dest, df, fmt, partition_by)

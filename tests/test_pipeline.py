@@ -12,7 +12,7 @@ from quarry.plans import layout
 from quarry.plans import medallion as m
 from quarry.plans import pipeline as pl
 from quarry.session import read_table
-from quarry.sources.tables import read_csv
+from quarry.sources.tables import cluster_table, read_csv, read_stored, replace_table
 
 
 def test_run_medallion_counts_and_rerun(spark, sf_dir):
@@ -134,3 +134,14 @@ def test_clustering_narrows_file_ranges(spark, sf_dir):
     random_layout = spark.read.parquet(rnd)
     assert mean_width(clustered, "latitude") < mean_width(random_layout, "latitude")
     assert mean_width(clustered, "price") < mean_width(random_layout, "price")
+
+
+def test_partitioned_tables_tell_empty_text_from_null(spark, tmp_path):
+    # Made-up boroughs.
+    rows = [(None, 1, 1.0), ("", 2, 2.0), ("Queens", 3, 3.0), ("a/b=c", 4, 4.0)]
+    df = spark.createDataFrame(rows, "borough string, n int, price double")
+    replaced = replace_table(df, str(tmp_path / "replaced"), ["borough"])
+    clustered = cluster_table(df, ["price"], str(tmp_path / "clustered"), ["borough"])
+    for stored in (replaced, clustered, read_stored(spark, [str(tmp_path / "replaced")])):
+        assert sorted(stored.columns) == sorted(df.columns)
+        assert sorted(map(tuple, stored.select(*df.columns).collect()), key=lambda r: r[1]) == rows
