@@ -10,12 +10,44 @@ receives.  No task ever holds a whole shard.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUPS = 1024
 BLOCKS = 256
+NUMPY_LIMIT = 10**9  # numpy draws from smaller populations only
+
+
+def log_falling(size: int, taken: float) -> np.longdouble:
+    """log(size! / (size - taken)! / size**taken), by Stirling's series, whose error is far below a double's."""
+    left = size - taken
+    if left < 1000:
+        return np.longdouble(math.lgamma(size + 1) - math.lgamma(left + 1) - taken * math.log(size))
+    rest = lambda m: 1 / (12 * np.longdouble(m)) - 1 / (360 * np.longdouble(m) ** 3)
+    return -(np.longdouble(left) + 0.5) * np.log1p(-np.longdouble(taken) / size) - taken + rest(size) - rest(left)
+
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows taken without replacement are ``good`` ones, for populations of any size.
+
+    Large populations are drawn from by rejection: a draw with replacement is
+    accepted by how much likelier it is without.
+    """
+    if not draws or not good or not bad:
+        return min(good, draws)
+    if max(good, bad) < NUMPY_LIMIT:
+        return int(rng.hypergeometric(good, bad, draws))
+    if 2 * draws > good + bad:  # the rows left behind are fewer
+        return good - hypergeometric(rng, good, bad, good + bad - draws)
+    gain = lambda k: log_falling(good, k) + log_falling(bad, draws - k)
+    most = gain(draws * (good / (good + bad)))
+    while True:
+        k = int(rng.binomial(draws, good / (good + bad)))
+        if k <= good and draws - k <= bad and math.log(1 - rng.random()) <= gain(k) - most:
+            return k
 
 
 def communication_matrix(group_sizes: list[int], shards: int, seed: int) -> np.ndarray:
@@ -29,12 +61,7 @@ def communication_matrix(group_sizes: list[int], shards: int, seed: int) -> np.n
         left, rest = size, int(room.sum())
         for j in range(shards):
             rest -= int(room[j])
-            # numpy draws from populations below 10**9; larger ones go by their share.
-            if max(int(room[j]), rest) < 10**9:
-                k = int(rng.hypergeometric(room[j], rest, left)) if left else 0
-            else:
-                k = int(rng.binomial(left, room[j] / (room[j] + rest)))
-                k = min(max(k, left - rest), int(room[j]), left)
+            k = hypergeometric(rng, int(room[j]), rest, left)
             matrix[i, j] = k
             left -= k
         room -= matrix[i]

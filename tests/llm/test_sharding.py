@@ -1,7 +1,9 @@
+import math
+
 import numpy as np
 import pytest
 
-from quarry.llm.sharding import communication_matrix, shuffle_into_shards
+from quarry.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 
 
 def test_matrix_has_exact_sums():
@@ -33,3 +35,24 @@ def test_order_is_random(spark):
 def test_taken_names(spark):
     with pytest.raises(ValueError, match="slot"):
         shuffle_into_shards(spark.range(3).selectExpr("id", "id as Slot"), "id", 2)
+
+
+def test_draws_from_large_populations_follow_the_exact_law(monkeypatch):
+    monkeypatch.setattr("quarry.llm.sharding.NUMPY_LIMIT", 1)
+    rng, tries = np.random.default_rng(4), 20_000
+    for good, bad, draws in ((12, 30, 9), (12, 30, 35), (40, 7, 20), (2500, 3000, 5)):
+        seen = np.bincount([hypergeometric(rng, good, bad, draws) for _ in range(tries)], minlength=draws + 1)
+        law = np.array([math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws) for k in range(draws + 1)])
+        assert seen[law == 0].sum() == 0
+        assert np.abs(seen - tries * law).max() < 5 * np.sqrt(tries * law.max())
+
+
+def test_matrix_of_billions_of_rows_is_drawn_without_replacement():
+    sizes = [3 * 10**9, 10**9, 4 * 10**9 + 1]
+    drawn = np.array([communication_matrix(sizes, 4, seed) for seed in range(400)])
+    assert (drawn.sum(axis=2) == sizes).all()
+    assert np.ptp(drawn.sum(axis=1)) == 1
+    total, shard = sum(sizes), sum(sizes) / 4
+    for i, size in enumerate(sizes):  # with replacement the variance would be up to twice as large
+        variance = shard * (size / total) * (1 - size / total) * (total - shard) / (total - 1)
+        assert 0.85 < drawn[:, i].var(axis=0).mean() / variance < 1.15
