@@ -5,11 +5,10 @@ tracked attributes differ (NULL equal to NULL) from the snapshot before it,
 which, by construction, is the current version's.  Versions are closed by the
 start of the next one.
 
-Snapshots are numbered per entity with the distributed sequence operator and
-each one is joined to its predecessor by (entity, position - 1); versions are
-numbered the same way to find their successor.  No window is partitioned by
-the entity, so an entity with a very large number of snapshots is spread over
-many tasks instead of one.
+Snapshots are sorted once, in ranges, and each one is compared with the one
+before it; the versions that remain find their successors the same way.  No
+window is partitioned by the entity, so an entity with a very large number of
+snapshots is spread over many tasks instead of one.
 
 ``merge_history`` folds new snapshots into an existing history: entities with
 no new snapshot keep their versions untouched (anti join), and only the
@@ -24,35 +23,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sequence import ordered_sequence
-
-
-def _neighbour(seq: DataFrame, key: str, pos: str, cols: Sequence[str], shift: int,
-               prefix: str) -> DataFrame:
-    """Rows of ``seq`` re-keyed to the position they neighbour (pos + shift)."""
-    return seq.select(F.col(key).alias(f"{prefix}{key}"), (F.col(pos) + shift).alias(f"{prefix}{pos}"),
-                      *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+from quarry.operators.sequence import neighbour_rows
 
 
 def build_history(snapshots: DataFrame, key: str, attrs: Sequence[str], ts: str) -> DataFrame:
     """Versions (key, attrs, valid_from, valid_to, is_current) from raw snapshots."""
     attrs = list(attrs)
     order = [F.col(ts).asc()] + [F.col(a).asc_nulls_first() for a in attrs]
-    seq = ordered_sequence(snapshots.select(key, *attrs, ts), order, [key], position_col="__pos")
-    prev = _neighbour(seq, key, "__pos", attrs, 1, "__p_")
-    joined = seq.join(prev, (F.col(key) == F.col(f"__p_{key}")) & (F.col("__pos") == F.col("__p___pos")),
-                      "left")
-    same = F.col("__p___pos").isNotNull()
+    linked = neighbour_rows(snapshots.select(key, *attrs, ts), order, [key], attrs, "__before", "__after")
+    same = F.col("__before").isNotNull()
     for a in attrs:
-        same = same & F.col(a).eqNullSafe(F.col(f"__p_{a}"))
-    versions = joined.where(~same).select(key, *attrs, F.col(ts).alias("valid_from"))
+        same = same & F.col(a).eqNullSafe(F.col("__before")[a])
+    versions = linked.where(~same).select(key, *attrs, F.col(ts).alias("valid_from"))
 
     vorder = [F.col("valid_from").asc()] + [F.col(a).asc_nulls_first() for a in attrs]
-    vseq = ordered_sequence(versions, vorder, [key], position_col="__v")
-    nxt = _neighbour(vseq, key, "__v", ["valid_from"], -1, "__n_")
-    out = vseq.join(nxt, (F.col(key) == F.col(f"__n_{key}")) & (F.col("__v") == F.col("__n___v")), "left")
-    return out.select(key, *attrs, "valid_from", F.col("__n_valid_from").alias("valid_to"),
-                      F.col("__n_valid_from").isNull().alias("is_current"))
+    out = neighbour_rows(versions, vorder, [key], ["valid_from"], "__before", "__after")
+    return out.select(key, *attrs, "valid_from", F.col("__after.valid_from").alias("valid_to"),
+                      F.col("__after").isNull().alias("is_current"))
 
 
 def merge_history(history: DataFrame, snapshots: DataFrame, key: str, attrs: Sequence[str],

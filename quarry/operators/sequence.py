@@ -36,6 +36,10 @@ _VAL = "__seq_val"
 _LPOS = "__seq_lpos"
 _LSUM = "__seq_lsum"
 _LCNT = "__seq_lcnt"
+_ROW = "__seq_row"
+_EDGE = "__seq_edge"
+_PREV = "__seq_prev"
+_NEXT = "__seq_next"
 
 
 def _local_numbering_fn():
@@ -188,35 +192,85 @@ def distributed_ranks(df: DataFrame, order_col: str, descending: bool = True,
     return df.join(values, cond, "left").drop(*ren.values())
 
 
+def _linking_fn():
+    """The per-range function of ``neighbour_rows`` for ``mapInArrow``, shipped by value like the one above."""
+    key_col, row_col = _KEY, _ROW
+    names = (_PID, _EDGE, _PREV, _NEXT)
+
+    def link(batches):
+        """Give each row of one sorted range the rows before and after it, if they are of its group."""
+        from itertools import chain
+
+        import numpy as np
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        before = batch = None
+        for after in chain((b for b in batches if b.num_rows), [None]):
+            if batch is not None:
+                n, first = batch.num_rows, 0 if before is None else 1
+                near = [part for part in (before and before.slice(before.num_rows - 1), batch, after and after.slice(0, 1))
+                        if part is not None]
+                rows = pa.concat_arrays([part.column(row_col) for part in near])
+                keys = np.concatenate([part.column(key_col).to_numpy() for part in near])
+                apart = np.concatenate([[True], keys[1:] != keys[:-1], [True]])  # a row from the one before it
+                at = np.arange(first, first + n)
+                edge = np.full(n, -1, dtype="int32")
+                if after is None:
+                    edge[-1] = 1
+                if before is None:
+                    edge[0] = 0
+                columns = (pa.array(np.full(n, pid, dtype="int32")), pa.array(edge),
+                           rows.take(pa.array(at - 1, mask=apart[at])), rows.take(pa.array(at + 1, mask=apart[at + 1])))
+                linked = batch
+                for name, column in zip(names, columns, strict=True):
+                    linked = linked.append_column(name, column)
+                yield linked
+                before = batch
+            batch = after
+
+    return link
+
+
+def neighbour_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], cols: Sequence[str],
+                   prev_col: str, next_col: str) -> DataFrame:
+    """Add the ``cols`` of the previous and the next row within each group as structs, NULL where there is no such row.
+
+    The rows are sorted once, in ranges, so a very large group is spread over
+    many tasks.  Only the first and the last row of a range have a neighbour
+    elsewhere: at most two rows per range are exchanged and broadcast.
+    """
+    group_cols = list(partition_by)
+    key = F.xxhash64(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0).cast("long")
+    prepared = df.withColumns({_KEY: key, _ROW: F.struct(*cols)})
+    sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_by)
+    ranged = prepared.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    row_type = prepared.schema[_ROW].dataType
+    schema = T.StructType(prepared.schema.fields + [
+        T.StructField(_PID, T.IntegerType(), False), T.StructField(_EDGE, T.IntegerType(), False),
+        T.StructField(_PREV, row_type), T.StructField(_NEXT, row_type)])
+    local = cut_lineage(ranged.mapInArrow(_linking_fn(), schema))
+
+    edges = local.where(F.col(_EDGE) >= 0).select(_PID, _EDGE, _KEY, _ROW)
+    ranges = Window.orderBy(_PID, _EDGE)  # over two rows per range
+
+    def beyond(shift) -> Column:
+        other = shift(F.struct(_PID, _KEY, _ROW)).over(ranges)
+        return F.when((other[_PID] != F.col(_PID)) & (other[_KEY] == F.col(_KEY)), other[_ROW])
+
+    found = edges.select(F.col(_PID).alias("__seq_opid"), F.col(_EDGE).alias("__seq_oedge"),
+                         beyond(F.lag).alias("__seq_oprev"), beyond(F.lead).alias("__seq_onext"))
+    joined = local.join(F.broadcast(found), (F.col(_PID) == F.col("__seq_opid")) & (F.col(_EDGE) == F.col("__seq_oedge")), "left")
+    return joined.select(*df.columns, F.coalesce(_PREV, "__seq_oprev").alias(prev_col),
+                         F.coalesce(_NEXT, "__seq_onext").alias(next_col))
+
+
 def neighbour_values(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], value_col: str,
                      prev_col: str, next_col: str, default=None) -> DataFrame:
     """Add the previous and next row's ``value_col`` within each group, like
     ``lag`` / ``lead``; ``default`` where there is no such row (a neighbour's
-    NULL value stays NULL).
-
-    Rows are numbered with ``ordered_sequence`` and joined to the rows at
-    position - 1 and + 1 of the same group: shuffle joins on a unique key, so a
-    very large group is spread over all tasks.
-    """
-    group_cols = list(partition_by)
-    seq = ordered_sequence(df, order_by, group_cols, position_col="__nb_pos")
-
-    def shifted(shift: int, prefix: str, alias: str) -> DataFrame:
-        return seq.select(*[F.col(g).alias(f"{prefix}{g}") for g in group_cols],
-                          (F.col("__nb_pos") + shift).alias(f"{prefix}pos"),
-                          F.col(value_col).alias(alias), F.lit(True).alias(f"{prefix}hit"))
-
-    def cond(prefix: str):
-        c = F.col("__nb_pos") == F.col(f"{prefix}pos")
-        for g in group_cols:
-            c = c & F.col(g).eqNullSafe(F.col(f"{prefix}{g}"))
-        return c
-
-    prev = shifted(1, "__p_", "__prev_value")
-    nxt = shifted(-1, "__n_", "__next_value")
-    out = seq.join(prev, cond("__p_"), "left").join(nxt, cond("__n_"), "left")
-    fill = F.lit(default)
-    return out.select(
-        *[F.col(c) for c in df.columns],
-        F.when(F.col("__p_hit").isNull(), fill).otherwise(F.col("__prev_value")).alias(prev_col),
-        F.when(F.col("__n_hit").isNull(), fill).otherwise(F.col("__next_value")).alias(next_col))
+    NULL value stays NULL)."""
+    rows = neighbour_rows(df, order_by, partition_by, [value_col], _PREV, _NEXT)
+    value = lambda row: F.when(F.col(row).isNull(), F.lit(default)).otherwise(F.col(row)[value_col])
+    return rows.select(*df.columns, value(_PREV).alias(prev_col), value(_NEXT).alias(next_col))

@@ -273,9 +273,8 @@ FROM employees
 def salary_neighbours(employees: DataFrame) -> DataFrame:
     """Previous and next salary within the department (ascending), 0 at the edges.
 
-    Rows are numbered per department by the distributed sequence operator and
-    joined to their neighbours by position, so a large department spreads
-    over all tasks.
+    The rows are sorted once in ranges that exchange only their edges, so a
+    large department spreads over all tasks.
     """
     base = employees.select(*EMPLOYEE_COLS, "department", "salary")
     return neighbour_values(base, _salary_order(ascending=True), ["department"], "salary",

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from quarry.operators.sequence import distributed_ranks, ordered_sequence
+from quarry.operators.sequence import distributed_ranks, neighbour_rows, ordered_sequence
 
 
 def _rows():
@@ -83,6 +83,23 @@ def test_neighbours_per_group(spark):
             assert got[r[0]] == (prev, nxt)
 
 
+def test_neighbours_across_batches_and_ranges(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for rows, size in ((1, 1), (5, 1), (40, 3), (900, 7)):
+            spark.conf.set(setting, size)
+            # Groups of any size, among them single rows between the ranges of a large one.
+            df = spark.range(rows).selectExpr("id", "if(id % 50 = 3, id, -1) AS g", "nullif(id % 4, 0) AS v", "cast(id AS string) AS __row")
+            got = {r.id: (r.p, r.n) for r in neighbour_rows(df, [F.col("id")], ["g"], ["id", "v"], "p", "n").collect()}
+            pair = lambda i: (i, i % 4 or None) if 0 <= i < rows else None
+            beside = lambda i, step: beside(i + step, step) if (i + step) % 50 == 3 and 0 <= i + step < rows else pair(i + step)
+            assert got == {i: (None, None) if i % 50 == 3 else (beside(i, -1), beside(i, 1)) for i in range(rows)}
+    finally:
+        spark.conf.set(setting, before)
+    assert neighbour_rows(df.where("v > 9"), [F.col("id")], ["g"], ["v"], "p", "n").isEmpty()
+
+
 def test_random_inputs_against_python(spark):
     import random
 
