@@ -17,7 +17,8 @@ import sys
 
 MODULES = ("quarry.plans.hr", "quarry.plans.titles", "quarry.plans.medallion", "quarry.plans.pipeline",
            "quarry.plans.refresh", "quarry.plans.comparables", "quarry.plans.similar",
-           "quarry.plans.layout", "quarry.plans.review_text", "quarry.plans.sales", "quarry.streaming.jobs")
+           "quarry.plans.layout", "quarry.plans.review_text", "quarry.plans.sales",
+           "quarry.plans.retention", "quarry.plans.sharing", "quarry.plans.views", "quarry.streaming.jobs")
 
 
 SHOWN_ROWS = 50

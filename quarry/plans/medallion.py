@@ -37,6 +37,7 @@ from quarry.functions.text import (
 )
 from quarry.session import REPORT_DATE, REPORT_NOW, newest_folders, read_table, table_path
 from quarry.sources.tables import read_back, read_stored, replace_table, write_counted
+from quarry.sources.views import follow_table
 
 PROCESSING_VERSION = "v1.0"
 
@@ -569,6 +570,7 @@ def store_counted(df: DataFrame, path: str, table: str) -> int:
 def _stored(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
     path = table_path(spark, table, root)
     store_counted(df, path, table)
+    follow_table(spark, table, path, root)
     return df if table.startswith("silver") else read_back(spark, path, df, partition_by=TABLE_PARTITIONS.get(table, ()))
 
 

@@ -51,14 +51,19 @@ def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     written, counted during the write itself (an ``Observation``), not by a
     second pass over the data."""
     obs = Observation("rows_written")
-    out = with_exact(df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by)
+    out = with_exact(df, partition_by)
     if partition_by:
         out = out.hint("rebalance", *partition_by)
+    # Counted after the exchange: what lies before it is dropped from the plan when no rows come.
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    if partition_by and not rows:  # no folders, no files: one empty file keeps the schema
+        with_exact(df, partition_by).limit(0).write.mode("overwrite").format(fmt).save(path)
+    return rows
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
