@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from quarry.llm import repeated_passages
 from quarry.llm.repeated_passages import cut_repeated_passages
 from texts import documents
 
@@ -43,5 +44,18 @@ def test_matches_all_strings(spark, seed):
         assert got[i] == want, i
 
 
+def test_texts_are_never_shuffled(spark, monkeypatch):
+    texts = [f"{i % 7} " * 40 for i in range(40)]
+    docs = documents(spark, texts).select("doc_id", "text").unionAll(spark.createDataFrame([(None, "x" * 60)], "doc_id long, text string"))
+    whole = {(r.doc_id, r.n_removed, bytes(r.kept)) for r in cut_repeated_passages(docs).collect()}
+    monkeypatch.setattr(repeated_passages, "BROADCAST_DOCS", 10)
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, name: df.localCheckpoint())
+    cut = cut_repeated_passages(docs)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    rows = cut.collect()
+    assert len(rows) == 41 and {(r.doc_id, r.n_removed, bytes(r.kept)) for r in rows} == whole
+
+
 def test_no_documents(spark):
     assert cut_repeated_passages(documents(spark, ["x"]).limit(0)).count() == 0
