@@ -88,6 +88,21 @@ def test_pairs_in_a_crowded_family_meet(spark, monkeypatch):
     assert met.select("pair").distinct().count() >= 499
 
 
+def test_a_linked_group_branches_no_further(spark, monkeypatch):
+    """Documents enter few nodes once they are linked, and still meet the similar ones that are not."""
+    monkeypatch.setattr(near_duplicates_module, "NODE_ROWS", 32)
+    rng = np.random.default_rng(5)
+    rows, shared = [], rng.integers(0, 1 << 16, 128)
+    for doc in range(400):
+        own = shared.copy()
+        own[rng.permutation(128)[:6]] = rng.integers(0, 1 << 16, 6)
+        rows.append((doc, 0 if doc < 390 else doc, bytearray(own.astype("<u2").tobytes())))
+    nodes = tree_nodes(spark.createDataFrame(rows, "doc_id long, component long, tokens binary")).toPandas()
+    assert len(nodes) < 30 * len(rows)
+    with_linked = nodes[nodes.node.isin(nodes.node[nodes.doc_id < 390])]
+    assert set(range(390, 400)) <= set(with_linked.doc_id)
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
